@@ -71,7 +71,8 @@ def _norm(value, digits: int):
     if isinstance(value, float):
         if math.isnan(value):
             return None
-        if value == 0:
+        if abs(value) < 1e-9:
+            # Rounding noise around an exact zero (such as 1 - a/a) counts as zero.
             return 0.0
         return float(f"{value:.{digits}g}")
     if isinstance(value, bool):
