@@ -100,3 +100,50 @@ def box_stats(df: DataFrame, group: list[str], value: str) -> DataFrame:
         F.count_if((v < F.col("__lo")) | (v > F.col("__hi"))).alias("outliers"))
     return qs.join(w, group, "inner").select(*group, "n", "q1", "median", "q3", "whisker_low",
                                              "whisker_high", "outliers")
+
+
+def exact_medians(long_df: DataFrame, group: list[str], value: str,
+                  accuracy: int = 1_000_000) -> DataFrame:
+    """Per group: the exact median of non-null ``value`` (mean of the two middle values) and ``n``.
+
+    An exact median needs every value in order, which would pull a whole
+    group into one task. Instead a ``percentile_approx`` summary (bounded
+    memory, merged across tasks) brackets the middle ranks within a slice
+    [lo, hi] holding about ``4 / accuracy`` of the group; exact counts confirm
+    the bracket, and only that slice is ordered, collapsed to distinct values
+    with counts. A group whose bracket misses falls back to the full range.
+    """
+    v = long_df.where(F.col(value).isNotNull()).select(*group, F.col(value).cast("double")
+                                                       .alias("__v"))
+    delta = 2.0 / accuracy
+    summary = v.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile_approx("__v", [max(0.0, 0.5 - delta), min(1.0, 0.5 + delta)], accuracy)
+        .alias("__b"))
+    summary = summary.select(*group, "n", F.col("__b")[0].alias("__lo"), F.col("__b")[1]
+                             .alias("__hi"))
+    checked = v.join(broadcast_if_small(summary), group).groupBy(*group, "n", "__lo", "__hi").agg(
+        F.count(F.when(F.col("__v") < F.col("__lo"), 1)).alias("__lt"),
+        F.count(F.when(F.col("__v") <= F.col("__hi"), 1)).alias("__le"))
+    r1, r2 = F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)
+    ok = (F.col("__lt") <= r1) & (F.col("__le") > r2)
+    bounds = checked.select(
+        *group, "n",
+        F.when(ok, F.col("__lo")).alias("__lo"), F.when(ok, F.col("__hi")).alias("__hi"),
+        F.when(ok, F.col("__lt")).otherwise(F.lit(0)).alias("__lt"))
+    t = v.join(broadcast_if_small(bounds), group)
+    in_slice = ((F.col("__lo").isNull() | (F.col("__v") >= F.col("__lo")))
+                & (F.col("__hi").isNull() | (F.col("__v") <= F.col("__hi"))))
+    counted = t.where(in_slice).groupBy(*group, "n", "__lt", "__v").agg(
+        F.count(F.lit(1)).alias("__c"))
+    w = Window.partitionBy(*group).orderBy("__v")
+    counted = counted.withColumn("__cum", F.sum("__c").over(w) + F.col("__lt"))
+
+    def covers(r: Column) -> Column:
+        """The value's copies hold the 0-based ranks [cum - c, cum); is ``r`` among them?"""
+        return (F.col("__cum") - F.col("__c") <= r) & (r < F.col("__cum"))
+
+    picked = counted.groupBy(*group, "n").agg(
+        F.max(F.when(covers(r1), F.col("__v"))).alias("__m1"),
+        F.max(F.when(covers(r2), F.col("__v"))).alias("__m2"))
+    return picked.select(*group, ((F.col("__m1") + F.col("__m2")) / 2.0).alias("median"), "n")
