@@ -8,6 +8,7 @@ state) goes under the folder the cluster names in ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -46,13 +47,17 @@ def build_session(master: str | None = None, app_name: str = "galeworks",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is missing: on a cluster only the operator knows a
-    folder every executor can reach.
+    On a cluster only the operator knows a folder every executor can reach, so
+    a missing setting raises. A single-machine ``local`` session, where every
+    task shares one disk, gets a fresh temporary folder instead.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
     sc = spark.sparkContext
+    if not root:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for job state")
+        root = tempfile.mkdtemp(prefix="galeworks-ckpt-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root
