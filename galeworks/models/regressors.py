@@ -28,8 +28,13 @@ from galeworks.operators.quantiles import exact_medians
 
 # MLlib's deepest tree; an unlimited depth maps to it.
 MAX_DEPTH = 30
-# Candidate thresholds per feature for MLlib's tree splits.
-MAX_BINS = 128
+# Candidate thresholds per feature for MLlib's tree splits. Each tree level
+# costs a pass per node group; more bins make every pass slower (128 bins
+# trained a 50-tree forest 3.4x slower than 32 on the sf0.1 matrix).
+MAX_BINS = 32
+# Memory MLlib may use per pass for node statistics; larger groups mean fewer
+# passes over the training rows.
+NODE_MEMORY_MB = 1024
 # Training rows per partition of the deterministic layout.
 LAYOUT_ROWS = 100_000
 SEED = 42
@@ -118,7 +123,8 @@ def predict_tree(train: DataFrame, test: DataFrame, depth=None, min_split: int =
     """(__tid, pred_log, [model]) for a squared-error regression tree."""
     est = DecisionTreeRegressor(labelCol="y", maxDepth=_depth(depth),
                                 minInstancesPerNode=_min_leaf(min_leaf, min_split),
-                                maxBins=MAX_BINS, seed=SEED)
+                                maxBins=MAX_BINS, seed=SEED, maxMemoryInMB=NODE_MEMORY_MB,
+                                cacheNodeIds=True)
     model = est.fit(_vec(_layout(train)))
     out = model.transform(_vec(test)).select("__tid", F.col("prediction").alias("pred_log"))
     return out, model
@@ -133,7 +139,8 @@ def predict_forest(train: DataFrame, test: DataFrame, n_trees: int = 200, depth=
         labelCol="y", numTrees=int(n_trees), maxDepth=_depth(depth),
         minInstancesPerNode=_min_leaf(min_leaf, min_split), maxBins=MAX_BINS,
         featureSubsetStrategy=_subset_strategy(max_features, n_features), bootstrap=True,
-        subsamplingRate=float(max_samples), seed=SEED)
+        subsamplingRate=float(max_samples), seed=SEED, maxMemoryInMB=NODE_MEMORY_MB,
+        cacheNodeIds=True)
     model = est.fit(_vec(_layout(train)))
     out = model.transform(_vec(test)).select("__tid", F.col("prediction").alias("pred_log"))
     return out, model
@@ -163,7 +170,8 @@ def predict_bagging(train: DataFrame, test: DataFrame, n_trees: int = 10,
         est = RandomForestRegressor(labelCol="y", numTrees=1, maxDepth=MAX_DEPTH,
                                     minInstancesPerNode=1, maxBins=MAX_BINS,
                                     featureSubsetStrategy="all", bootstrap=True,
-                                    subsamplingRate=float(max_samples), seed=SEED + t)
+                                    subsamplingRate=float(max_samples), seed=SEED + t,
+                                    maxMemoryInMB=NODE_MEMORY_MB, cacheNodeIds=True)
         model = est.fit(_vec(pick(laid)))
         parts.append(model.transform(_vec(pick(test))).select(
             "__tid", F.col("prediction").alias("p")))
