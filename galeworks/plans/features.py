@@ -128,8 +128,19 @@ def build_features(registrants: DataFrame, disasters: DataFrame, svi: DataFrame,
     A missing (``None``) coverage input gives zero flags; an empty hazard table
     gives null hazard columns.
     """
-    spark = registrants.sparkSession
     claims = R.rollup_claims(R.keep_listed_in_states(registrants, disasters))
+    return features_from_claims(claims, svi, acs_raw, hazard, declared_areas, exposure_pairs)
+
+
+def features_from_claims(claims: DataFrame, svi: DataFrame, acs_raw: DataFrame, hazard: DataFrame,
+                         declared_areas: DataFrame | None, exposure_pairs: DataFrame | None
+                         ) -> DataFrame:
+    """Feature rows for the (tract, disaster) pairs of a claims rollup.
+
+    Each pair's rows depend only on its own claims and on attribute tables, so
+    a refresh can rebuild just the pairs whose claims changed.
+    """
+    spark = claims.sparkSession
     declared = (FE.declared_county_keys(declared_areas) if declared_areas is not None
                 else FE.empty_coverage(spark, "declared"))
     exposure = (exposure_pairs.select("tract_geoid", "disasterNumber") if exposure_pairs is not None

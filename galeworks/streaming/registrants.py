@@ -78,7 +78,7 @@ def run_claims_rollup(stream: DataFrame, table: SnapshotTable, checkpoint: str)
     q.awaitTermination()
 
 
-def _source(data_dir: str) -> str:
+def source_path(data_dir: str) -> str:
     return os.path.join(data_dir, "registrants.parquet")
 
 
@@ -86,7 +86,7 @@ def stream_registrant_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the registrants table into a new latest-version table and return it."""
     root = new_work_dir(spark, "stream-current-registrants")
     table = SnapshotTable(spark, f"{root}/table", REGISTRANTS)
-    run_latest_versions(registrant_stream(spark, _source(data_dir)), table, f"{root}/checkpoint")
+    run_latest_versions(registrant_stream(spark, source_path(data_dir)), table, f"{root}/checkpoint")
     return table.read()
 
 
@@ -94,6 +94,6 @@ def stream_claims_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the registrants table into a new claims rollup table and return it."""
     root = new_work_dir(spark, "stream-claims")
     table = SnapshotTable(spark, f"{root}/table", CLAIMS_SCHEMA)
-    run_claims_rollup(registrant_stream(spark, _source(data_dir)), table, f"{root}/checkpoint")
+    run_claims_rollup(registrant_stream(spark, source_path(data_dir)), table, f"{root}/checkpoint")
     return table.read()
 
