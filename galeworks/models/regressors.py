@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import random
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -35,6 +36,9 @@ MAX_BINS = 32
 # Memory MLlib may use per pass for node statistics; larger groups mean fewer
 # passes over the training rows.
 NODE_MEMORY_MB = 1024
+# Trees per concurrently fitted sub-forest, and how many fit at once.
+FOREST_CHUNK = 50
+FOREST_THREADS = 4
 # Training rows per partition of the deterministic layout.
 LAYOUT_ROWS = 100_000
 SEED = 42
@@ -133,17 +137,37 @@ def predict_tree(train: DataFrame, test: DataFrame, depth=None, min_split: int =
 def predict_forest(train: DataFrame, test: DataFrame, n_trees: int = 200, depth=None,
                    min_split: int = 2, min_leaf: int = 1, max_features=1.0,
                    max_samples: float = 1.0) -> DataFrame:
-    """Random forest: bootstrap rows per tree, a feature sample at each split."""
+    """Random forest: bootstrap rows per tree, a feature sample at each split.
+
+    Trees are independent, so the forest is fit as sub-forests of at most
+    ``FOREST_CHUNK`` trees, each with its own seed, submitted concurrently (MLlib
+    spends most of a deep forest's time in per-level passes that leave cores
+    idle). The prediction is the mean over all trees: each sub-forest's mean
+    weighted by its tree count.
+    """
     n_features = len(train.first()["x"])
-    est = RandomForestRegressor(
-        labelCol="y", numTrees=int(n_trees), maxDepth=_depth(depth),
-        minInstancesPerNode=_min_leaf(min_leaf, min_split), maxBins=MAX_BINS,
-        featureSubsetStrategy=_subset_strategy(max_features, n_features), bootstrap=True,
-        subsamplingRate=float(max_samples), seed=SEED, maxMemoryInMB=NODE_MEMORY_MB,
-        cacheNodeIds=True)
-    model = est.fit(_vec(_layout(train)))
-    out = model.transform(_vec(test)).select("__tid", F.col("prediction").alias("pred_log"))
-    return out, model
+    laid = _vec(_layout(train)).cache()
+    sizes = [min(FOREST_CHUNK, int(n_trees) - s) for s in range(0, int(n_trees), FOREST_CHUNK)]
+
+    def fit(i: int):
+        est = RandomForestRegressor(
+            labelCol="y", numTrees=sizes[i], maxDepth=_depth(depth),
+            minInstancesPerNode=_min_leaf(min_leaf, min_split), maxBins=MAX_BINS,
+            featureSubsetStrategy=_subset_strategy(max_features, n_features), bootstrap=True,
+            subsamplingRate=float(max_samples), seed=SEED + 1000 * i,
+            maxMemoryInMB=NODE_MEMORY_MB, cacheNodeIds=True)
+        return est.fit(laid)
+
+    with ThreadPoolExecutor(max_workers=min(len(sizes), FOREST_THREADS)) as pool:
+        models = list(pool.map(fit, range(len(sizes))))
+    laid.unpersist()
+    tv = _vec(test)
+    weighted = F.lit(0.0)
+    for i, m in enumerate(models):
+        tv = m.setPredictionCol(f"__p{i}").transform(tv)
+        weighted = weighted + F.col(f"__p{i}") * F.lit(sizes[i] / int(n_trees))
+    out = tv.select("__tid", weighted.alias("pred_log"))
+    return out, models
 
 
 def predict_bagging(train: DataFrame, test: DataFrame, n_trees: int = 10,

@@ -81,8 +81,8 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_matrix(matrix: DataFrame, seed: int = SPLIT_SEED, share: float = TEST_SHARE
                  ) -> DataFrame:
     """The matrix with ``is_test`` (exactly ceil(share * n) rows) and a unique ``__tid``."""
-    ranked = hash_ranks(matrix, matrix.columns, seed, "__tid")
-    n = matrix.count()
+    ranked = hash_ranks(matrix, matrix.columns, seed, "__tid").checkpoint(eager=True)
+    n = ranked.count()
     k = math.ceil(share * n - 1e-9)
     return ranked.withColumn("is_test", F.col("__tid") < F.lit(k))
 
@@ -120,7 +120,7 @@ def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepared_split(spark: SparkSession, data_dir: str, features: list[str] = FEATURES):
     """(train, test): preprocessing fitted on training rows, ``x`` added to both."""
-    split = split_matrix(feature_matrix(spark, data_dir)).checkpoint(eager=True)
+    split = split_matrix(feature_matrix(spark, data_dir))
     train = split.where(~F.col("is_test"))
     test = split.where(F.col("is_test"))
     prep = R.fit_prep(train, features)
