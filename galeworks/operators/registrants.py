@@ -176,23 +176,29 @@ def preview_pages(registrants: DataFrame, disaster: int = 4611, page_size: int =
 def merge_newer(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Merge a batch into a table keyed by id: only a strictly newer version replaces.
 
-    Stored rows and batch rows meet in one grouped ``max`` over a struct led by
-    ``lastRefresh`` and then a stored-first flag, so an equal or older batch
-    version never displaces the stored row; among batch rows of one id the
-    latest wins, as in ``latest_versions``. Merging the same batch twice gives
-    the same table.
+    Only ids present in the batch can change, so the stored table is split by
+    the batch's ids (broadcast when a bounded count proves them small): rows of
+    other ids pass through without a shuffle, and only the affected ids meet
+    the batch in one grouped ``max`` over a struct led by ``lastRefresh`` and
+    then a stored-first flag. An equal or older batch version never displaces
+    the stored row; among batch rows of one id the latest wins, as in
+    ``latest_versions``. Merging the same batch twice gives the same table.
     """
     cols = [f.name for f in REGISTRANTS.fields]
     rest = [c for c in cols if c not in ("id", "lastRefresh")]
-    both = (stored.select(*cols, F.lit(1).alias("__stored"))
+    ids = broadcast_if_small(batch.select("id").where(F.col("id").isNotNull()).distinct())
+    untouched = stored.join(ids, "id", "left_anti")
+    affected = stored.join(ids, "id", "left_semi")
+    both = (affected.select(*cols, F.lit(1).alias("__stored"))
             .unionByName(batch.select(*cols, F.lit(0).alias("__stored"))))
     best = both.groupBy("id").agg(F.max(F.struct(
         F.col("lastRefresh").alias("__t"), "__stored", *rest)).alias("r"))
-    return best.select("id", *[F.col("r")[c].alias(c) for c in rest],
-                       F.col("r")["__t"].alias("lastRefresh")).select(*cols)
+    merged = best.select("id", *[F.col("r")[c].alias(c) for c in rest],
+                         F.col("r")["__t"].alias("lastRefresh")).select(*cols)
+    return untouched.select(*cols).unionByName(merged)
 
 
 def replace_keys(stored: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
     """Stored rows whose key is not in ``changed``, plus every ``changed`` row."""
-    kept = stored.join(changed.select(*keys), keys, "left_anti")
+    kept = stored.join(broadcast_if_small(changed.select(*keys).distinct()), keys, "left_anti")
     return kept.unionByName(changed.select(*stored.columns))
