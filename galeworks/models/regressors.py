@@ -15,7 +15,6 @@ same model however the input was partitioned.
 from __future__ import annotations
 
 import math
-import random
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -122,88 +121,120 @@ def _vec(df: DataFrame) -> DataFrame:
     return df.withColumn("features", array_to_vector("x"))
 
 
-def predict_tree(train: DataFrame, test: DataFrame, depth=None, min_split: int = 2,
-                 min_leaf: int = 1) -> DataFrame:
-    """(__tid, pred_log, [model]) for a squared-error regression tree."""
+def fit_tree(laid: DataFrame, depth=None, min_split: int = 2, min_leaf: int = 1):
+    """A squared-error MLlib regression tree on rows from ``layout_for_trees``."""
     est = DecisionTreeRegressor(labelCol="y", maxDepth=_depth(depth),
                                 minInstancesPerNode=_min_leaf(min_leaf, min_split),
                                 maxBins=MAX_BINS, seed=SEED, maxMemoryInMB=NODE_MEMORY_MB,
                                 cacheNodeIds=True)
-    model = est.fit(_vec(_layout(train)))
+    return est.fit(laid)
+
+
+def tree_key(depth=None, min_split: int = 2, min_leaf: int = 1) -> tuple:
+    """The MLlib settings a tree's parameters map to; equal keys fit equal trees."""
+    return _depth(depth), _min_leaf(min_leaf, min_split)
+
+
+def subset_strategy(max_features, n_features: int) -> str:
+    return _subset_strategy(max_features, n_features)
+
+
+def predict_tree(train: DataFrame, test: DataFrame, depth=None, min_split: int = 2,
+                 min_leaf: int = 1) -> DataFrame:
+    """(__tid, pred_log, [model]) for a squared-error regression tree."""
+    model = fit_tree(layout_for_trees(train), depth, min_split, min_leaf)
     out = model.transform(_vec(test)).select("__tid", F.col("prediction").alias("pred_log"))
     return out, model
 
 
-def predict_forest(train: DataFrame, test: DataFrame, n_trees: int = 200, depth=None,
-                   min_split: int = 2, min_leaf: int = 1, max_features=1.0,
-                   max_samples: float = 1.0) -> DataFrame:
-    """Random forest: bootstrap rows per tree, a feature sample at each split.
+def layout_for_trees(train: DataFrame) -> DataFrame:
+    """Training rows laid out for MLlib tree fits, with the ``features`` vector."""
+    return _vec(_layout(train))
+
 
-    Trees are independent, so the forest is fit as sub-forests of at most
-    ``FOREST_CHUNK`` trees, each with its own seed, submitted concurrently (MLlib
-    spends most of a deep forest's time in per-level passes that leave cores
-    idle). The prediction is the mean over all trees: each sub-forest's mean
-    weighted by its tree count.
+def fit_subforests(laid: DataFrame, n_trees: int = 200, depth=None, min_split: int = 2,
+                   min_leaf: int = 1, strategy: str = "all", max_samples: float = 1.0):
+    """(sizes, models): a forest of ``n_trees`` as sub-forests of at most ``FOREST_CHUNK`` trees.
+
+    Sub-forest ``i`` has seed ``SEED + 1000 * i``, so the first sub-forests of a
+    larger forest are exactly the sub-forests of a smaller one: a forest of
+    ``m`` trees (a whole number of chunks) is a prefix of any larger forest.
+    Sub-forests are submitted concurrently; MLlib spends most of a deep
+    forest's time in per-level passes that leave cores idle.
     """
-    n_features = len(train.first()["x"])
-    laid = _vec(_layout(train)).cache()
     sizes = [min(FOREST_CHUNK, int(n_trees) - s) for s in range(0, int(n_trees), FOREST_CHUNK)]
 
     def fit(i: int):
         est = RandomForestRegressor(
             labelCol="y", numTrees=sizes[i], maxDepth=_depth(depth),
             minInstancesPerNode=_min_leaf(min_leaf, min_split), maxBins=MAX_BINS,
-            featureSubsetStrategy=_subset_strategy(max_features, n_features), bootstrap=True,
+            featureSubsetStrategy=strategy, bootstrap=True,
             subsamplingRate=float(max_samples), seed=SEED + 1000 * i,
             maxMemoryInMB=NODE_MEMORY_MB, cacheNodeIds=True)
         return est.fit(laid)
 
     with ThreadPoolExecutor(max_workers=min(len(sizes), FOREST_THREADS)) as pool:
         models = list(pool.map(fit, range(len(sizes))))
-    laid.unpersist()
+    return sizes, models
+
+
+def forest_predictions(models, sizes: list[int], test: DataFrame, counts: list[int],
+                       keep: list[str]) -> DataFrame:
+    """``keep`` columns of ``test`` plus ``pred_<n>`` for each tree count ``n`` in ``counts``.
+
+    Each count must be a prefix sum of ``sizes``; its prediction is the mean over
+    its first ``n`` trees (each sub-forest's mean weighted by its tree count).
+    """
     tv = _vec(test)
-    weighted = F.lit(0.0)
     for i, m in enumerate(models):
-        tv = m.setPredictionCol(f"__p{i}").transform(tv)
-        weighted = weighted + F.col(f"__p{i}") * F.lit(sizes[i] / int(n_trees))
-    out = tv.select("__tid", weighted.alias("pred_log"))
-    return out, models
+        tv = m.copy().setPredictionCol(f"__p{i}").transform(tv)
+    outs = []
+    for n in counts:
+        total, used, expr = 0, 0, F.lit(0.0)
+        while total < n:
+            expr = expr + F.col(f"__p{used}") * F.lit(sizes[used] / int(n))
+            total += sizes[used]
+            used += 1
+        if total != n:
+            raise ValueError(f"{n} trees is not a prefix of sub-forests {sizes}")
+        outs.append(expr.alias(f"pred_{n}"))
+    return tv.select(*keep, *outs)
+
+
+def forest_importances(models, sizes: list[int]) -> list[float]:
+    """Impurity importances of a forest: sub-forest importances weighted by tree count."""
+    total = sum(sizes)
+    acc = None
+    for m, n in zip(models, sizes):
+        v = m.featureImportances.toArray() * (n / total)
+        acc = v if acc is None else acc + v
+    s = float(acc.sum())
+    return [float(a / s) if s > 0 else 0.0 for a in acc]
+
+
+def predict_forest(train: DataFrame, test: DataFrame, n_trees: int = 200, depth=None,
+                   min_split: int = 2, min_leaf: int = 1, max_features=1.0,
+                   max_samples: float = 1.0) -> DataFrame:
+    """Random forest: bootstrap rows per tree, a feature sample at each split."""
+    n_features = len(train.first()["x"])
+    laid = layout_for_trees(train).cache()
+    sizes, models = fit_subforests(laid, n_trees, depth, min_split, min_leaf,
+                                   _subset_strategy(max_features, n_features), max_samples)
+    laid.unpersist()
+    out = forest_predictions(models, sizes, test, [int(n_trees)], ["__tid"])
+    return out.withColumnRenamed(f"pred_{int(n_trees)}", "pred_log"), (sizes, models)
 
 
 def predict_bagging(train: DataFrame, test: DataFrame, n_trees: int = 10,
                     max_samples: float = 1.0, max_features: float = 1.0) -> DataFrame:
-    """Bagged unlimited trees: rows sampled with replacement, features fixed per tree.
+    """Bagged unlimited trees: rows sampled with replacement per tree.
 
-    With all features every tree sees the full feature set, which is exactly a
-    forest that samples no features at its splits. A feature fraction below 1
-    draws one subset per tree, so each tree is fit on its own slice of ``x``.
+    With all features this is exactly a forest that samples no features at its
+    splits. A feature fraction below 1 is drawn at each split (MLlib samples
+    features per node, not per tree); a subset fixed per tree would need one
+    Spark job per tree.
     """
-    n_features = len(train.first()["x"])
-    take = max(1, math.floor(float(max_features) * n_features))
-    if take >= n_features:
-        return predict_forest(train, test, n_trees, None, 2, 1, 1.0, max_samples)
-    rng = random.Random(SEED)
-    laid = _layout(train).cache()
-    parts = []
-    for t in range(int(n_trees)):
-        cols = sorted(rng.sample(range(n_features), take))
-
-        def pick(df: DataFrame, cols: list[int] = cols) -> DataFrame:
-            return df.withColumn("x", F.array(*[F.col("x")[i] for i in cols]))
-
-        est = RandomForestRegressor(labelCol="y", numTrees=1, maxDepth=MAX_DEPTH,
-                                    minInstancesPerNode=1, maxBins=MAX_BINS,
-                                    featureSubsetStrategy="all", bootstrap=True,
-                                    subsamplingRate=float(max_samples), seed=SEED + t,
-                                    maxMemoryInMB=NODE_MEMORY_MB, cacheNodeIds=True)
-        model = est.fit(_vec(pick(laid)))
-        parts.append(model.transform(_vec(pick(test))).select(
-            "__tid", F.col("prediction").alias("p")))
-    laid.unpersist()
-    allp = parts[0]
-    for p in parts[1:]:
-        allp = allp.unionByName(p)
-    return allp.groupBy("__tid").agg(F.avg("p").alias("pred_log")), None
+    return predict_forest(train, test, n_trees, None, 2, 1, float(max_features), max_samples)
 
 
 def predict_knn(train: DataFrame, test: DataFrame, k: int = 5, weights: str = "uniform",
