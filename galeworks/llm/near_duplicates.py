@@ -3,9 +3,10 @@
 A document is its sequence of five-word shingles. Order MinHash draws, for each of
 several random orders, the few smallest occurrence-labelled shingles and keeps them in
 text order, so two documents agree on a sketch only if they share those shingles in the
-same order. Documents that agree on a sketch are compared with two members of that
+same order. Documents that agree on a sketch are compared with a few members of that
 sketch's bucket, which keeps the work linear in the number of documents, and a banded
-alignment of the shingle sequences decides. Linked documents are joined into classes.
+alignment of the shingle sequences decides. A second round compares what the first one
+left apart inside a bucket with more of its members. Linked documents form classes.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 12
 DRAWN = 3
+# In each round, the random orders of a bucket whose first and last member are compared
+# with all others.
+ROUNDS = (1, 4)
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -97,11 +101,18 @@ def shared_in_order(a: list[int], b: list[int], band: int) -> int:
 def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float:
     """Shared over all shingles of two sequences, counting only those in the same order.
 
-    Exact from ``least`` up; below it the band may hide matches and the value is lower.
+    Exact from ``least`` up; below it the value may be off, but stays below.
     """
     total = len(a) + len(b)
     if not len(a) or not len(b) or min(len(a), len(b)) < least * max(len(a), len(b)):
         return 0.0
+    # The shared shingles in any order are a bound that is quick to get.
+    a_kinds, a_counts = np.unique(a, return_counts=True)
+    b_kinds, b_counts = np.unique(b, return_counts=True)
+    _, in_a, in_b = np.intersect1d(a_kinds, b_kinds, assume_unique=True, return_indices=True)
+    bound = int(np.minimum(a_counts[in_a], b_counts[in_b]).sum())
+    if bound < least * (total - bound):
+        return bound / (total - bound)
     # At similarity s, s * total / (1 + s) shingles are shared; the rest bounds the drift.
     band = int(total - 2 * least * total / (1 + least)) + 1
     common = shared_in_order(a.tolist(), b.tolist(), band)
@@ -138,6 +149,43 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
+def _candidates(keyed: DataFrame, groups: DataFrame | None, orders: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of texts that share a bucket but no group yet."""
+    if groups is None:
+        keyed = keyed.withColumn("group", F.col("text_id"))
+    else:
+        keyed = (keyed.join(groups.toDF("text_id", "group"), "text_id", "left")
+                 .withColumn("group", F.coalesce("group", "text_id")))
+    salts = [F.xxhash64("key", F.lit(i)) for i in range(orders) for _ in range(2)]
+    ends = [f"end_{i}" for i in range(2 * orders)]
+    buckets = (keyed.groupBy("key")
+               .agg((F.min("group") != F.max("group")).alias("mixed"),
+                    *[(F.max if i % 2 else F.min)(F.col("text_id").bitwiseXOR(salt)).alias(end)
+                      for i, (end, salt) in enumerate(zip(ends, salts))])
+               .where("mixed")
+               .select("key", F.array_distinct(F.array(*[F.col(end).bitwiseXOR(salt) for end, salt in zip(ends, salts)]))
+                       .alias("others")))
+    pairs = (keyed.join(buckets, "key").select("text_id", "group", F.explode("others").alias("other"))
+             .where("text_id <> other"))
+    if groups is not None:
+        pairs = (pairs.join(groups.toDF("other", "other_group"), "other", "left")
+                 .where(F.col("group") != F.coalesce("other_group", "other")))
+    return pairs.select(F.least("text_id", "other").alias("a"), F.greatest("text_id", "other").alias("b")).distinct()
+
+
+def _verified(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose texts are alike by alignment."""
+    pairs = written(pairs, "candidates")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
+    # One document stands for all copies of its text.
+    chosen = rows.groupBy("text_id").agg(F.min("doc_id").alias("first_id")).join(wanted, "text_id")
+    words = written(_hashed_words(docs).join(chosen, "text_id")
+                    .where(F.col("doc_id").eqNullSafe(F.col("first_id")))
+                    .select("text_id", "words").dropDuplicates(["text_id"]), "candidate-words")
+    return written(pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
+                   .mapInArrow(_alike, "a long, b long"), "links")
+
+
 def duplicate_classes(docs: DataFrame) -> DataFrame:
     """The near-duplicate class of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -148,28 +196,14 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     other, and class_id is null only if no row of the class has an id. Repeated rows
     count each time. Other columns are ignored.
     """
-    rows = written(_hashed_words(docs.select(F.col("doc_id").cast("long"), "text"))
-                   .mapInArrow(_sketch, "text_id long, doc_id long, keys array<long>"), "sketches")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = written(_hashed_words(docs).mapInArrow(_sketch, "text_id long, doc_id long, keys array<long>"), "sketches")
     keyed = rows.select("text_id", F.explode("keys").alias("key")).distinct()
-    # The bucket's smallest and largest text, in an order of its own for each bucket.
-    mixed = F.col("text_id").bitwiseXOR(F.col("key"))
-    buckets = (keyed.groupBy("key").agg(F.min(mixed).alias("low"), F.max(mixed).alias("high"))
-               .where("low <> high"))
-    ends = F.array(*[F.col(c).bitwiseXOR(F.col("key")) for c in ("low", "high")])
-    pairs = written(keyed.join(buckets, "key").select("text_id", F.explode(ends).alias("other"))
-                    .where("text_id <> other")
-                    .select(F.least("text_id", "other").alias("a"), F.greatest("text_id", "other").alias("b"))
-                    .distinct(), "candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
-    # One document stands for all copies of its text.
-    chosen = rows.groupBy("text_id").agg(F.min("doc_id").alias("first_id")).join(wanted, "text_id")
-    words = (_hashed_words(docs.select(F.col("doc_id").cast("long"), "text")).join(chosen, "text_id")
-             .where(F.col("doc_id").eqNullSafe(F.col("first_id")))
-             .select("text_id", "words").dropDuplicates(["text_id"]))
-    words = written(words, "candidate-words")
-    matched = (pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
-               .mapInArrow(_alike, "a long, b long"))
-    groups = connected_components(matched)
+    links = groups = None
+    for orders in ROUNDS:
+        found = _verified(docs, rows, _candidates(keyed, groups, orders))
+        links = found if links is None else links.unionByName(found)
+        groups = connected_components(links)
     texts = rows.groupBy("text_id").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
     placed = (texts.join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
               .withColumn("component", F.coalesce("component", "text_id")))

@@ -25,7 +25,8 @@ THRESHOLDS: dict[str, tuple[float | None, float | None]] = {
     "bars_per_word": (None, 0.1),
     "capital_share": (None, 0.4),
     "stop_word_share": (0.02, None),
-    "duplicate_line_share": (None, 0.3),
+    "stutter_share": (None, 0.2),
+    "duplicate_line_share": (None, 0.4),
 }
 
 
@@ -76,6 +77,8 @@ def judge_quality(docs: DataFrame, thresholds: dict[str, tuple[float | None, flo
                 let(worded, lambda lines: F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
                 repeated_words(F.col("words")).alias("n_repeat_words"),
                 count("!").alias("shouts"), count(r"\|").alias("bars"), count(r"\p{Lu}").alias("capitals"),
+                let(F.col("words"), lambda all_words: F.size(F.filter(
+                    all_words, lambda w, i: w.eqNullSafe(F.get(all_words, i - 1))))).alias("stutters"),
                 F.size(worded).alias("n_lines"),
                 F.size(F.filter(F.transform("words", lambda w: F.lower(w)),
                                 lambda w: w.isin(*dict.fromkeys(STOP_WORDS)))).alias("stop_words")))
@@ -87,6 +90,7 @@ def judge_quality(docs: DataFrame, thresholds: dict[str, tuple[float | None, flo
         "bars_per_word": F.col("bars") / words,
         "capital_share": F.col("capitals") / F.greatest("word_chars", F.lit(1)),
         "stop_word_share": F.col("stop_words") / words,
+        "stutter_share": F.col("stutters") / words,
         "duplicate_line_share": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
     }
     passes = F.lit(True)
