@@ -15,11 +15,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galeworks.llm.components import connected_components
-from galeworks.llm.tables import read, written
+from galeworks.llm.tables import read, sent_if_small, written
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -178,8 +178,8 @@ def _verified(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
     pairs = written(pairs, "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
     # One document stands for all copies of its text.
-    chosen = rows.groupBy("text_id").agg(F.min("doc_id").alias("first_id")).join(wanted, "text_id")
-    words = written(_hashed_words(docs).join(chosen, "text_id")
+    chosen = written(rows.groupBy("text_id").agg(F.min("doc_id").alias("first_id")).join(wanted, "text_id"), "chosen")
+    words = written(_hashed_words(docs).join(sent_if_small(chosen, chosen), "text_id")
                     .where(F.col("doc_id").eqNullSafe(F.col("first_id")))
                     .select("text_id", "words").dropDuplicates(["text_id"]), "candidate-words")
     return written(pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
@@ -216,25 +216,28 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
             .join(classes, "component").select("doc_id", "text_id", "class_id", "class_size", "keeper_text"))
 
 
+def _keeps() -> Column:
+    """Whether a row of ``duplicate_classes`` is the one its class keeps."""
+    return F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("text_id") == F.col("keeper_text"))
+
+
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row of each near-duplicate class, the one with the smallest doc_id.
 
     Keeps every column. Of rows with equal id and text one stays.
     """
-    keepers = (duplicate_classes(docs).where("text_id = keeper_text")
-               .where(F.col("doc_id").eqNullSafe(F.col("class_id")))
-               .select(F.struct(F.col("doc_id").isNull().alias("null_id"), F.coalesce("doc_id", F.lit(0)).alias("id"),
-                                "text_id").alias("key")).distinct())
-    doc_id = F.col("doc_id").cast("long")
-    keyed = docs.select(
-        F.struct(doc_id.isNull().alias("null_id"), F.coalesce(doc_id, F.lit(0)).alias("id"),
-                 F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_id")).alias("key"),
-        F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    return keyed.join(keepers, "key").dropDuplicates(["key"]).select("row.*")
+    rows = duplicate_classes(docs).groupBy(F.xxhash64("doc_id", "text_id").alias("key"))
+    listed = written(rows.agg(F.first(_keeps()).alias("kept"), F.count("*").alias("copies"))
+                     .where("not kept or copies > 1"), "near-duplicates")
+    key = F.xxhash64(F.col("doc_id").cast("long"), F.xxhash64(F.coalesce("text", F.lit(""))))
+    keyed = docs.select(key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    single = keyed.join(sent_if_small(listed.select("key"), listed), "key", "left_anti")
+    repeated = listed.where("kept").select("key")
+    first = keyed.join(sent_if_small(repeated, listed), "key").dropDuplicates(["key"])
+    return single.unionByName(first).select("row.*")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its near-duplicate class and whether it is the one to keep."""
     found = duplicate_classes(read(spark, data_dir, "documents"))
-    kept = F.col("doc_id").eqNullSafe(F.col("class_id")) & (F.col("text_id") == F.col("keeper_text"))
-    return found.select("doc_id", "class_id", "class_size", kept.alias("kept"))
+    return found.select("doc_id", "class_id", "class_size", _keeps().alias("kept"))

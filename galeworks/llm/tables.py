@@ -25,6 +25,15 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sent_if_small(keys: DataFrame, counted: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``keys``, broadcast to all tasks if the written table ``counted`` has few rows.
+
+    It spares shuffling whole texts for a short list of keys. A longer list is joined by
+    a shuffle, with the same result. Counting a written table reads no data.
+    """
+    return F.broadcast(keys) if counted.count() <= rows else keys
+
+
 def document_key() -> Column:
     """A 64-bit key of a document row, made from its id and text.
 
