@@ -5,8 +5,8 @@ several random orders, the few smallest occurrence-labelled shingles and keeps t
 text order, so two documents agree on a sketch only if they share those shingles in the
 same order. Documents that agree on a sketch are compared with a few members of that
 sketch's bucket, which keeps the work linear in the number of documents, and a banded
-alignment of the shingle sequences decides. A second round compares what the first one
-left apart inside a bucket with more of its members. Linked documents form classes.
+alignment of the shingle sequences decides. Further rounds compare what is still apart
+inside a bucket with more of its members. Linked documents form classes.
 """
 
 from __future__ import annotations
@@ -25,9 +25,8 @@ WORDS = 5
 SIMILARITY = 0.8
 SKETCHES = 12
 DRAWN = 3
-# In each round, the random orders of a bucket whose first and last member are compared
-# with all others.
-ROUNDS = (1, 4)
+# How many members of a bucket all others are compared with, in each round.
+ROUNDS = (1, 8, 8)
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -149,21 +148,24 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def _candidates(keyed: DataFrame, groups: DataFrame | None, orders: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of texts that share a bucket but no group yet."""
+def _candidates(keyed: DataFrame, groups: DataFrame | None, members: int, round_no: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of texts that share a bucket but no group yet.
+
+    A single member is the one with the smallest id, so that a text's buckets mostly agree
+    on it and large groups stay cheap. Several are drawn in orders of the bucket's own.
+    """
     if groups is None:
         keyed = keyed.withColumn("group", F.col("text_id"))
     else:
         keyed = (keyed.join(groups.toDF("text_id", "group"), "text_id", "left")
                  .withColumn("group", F.coalesce("group", "text_id")))
-    salts = [F.xxhash64("key", F.lit(i)) for i in range(orders) for _ in range(2)]
-    ends = [f"end_{i}" for i in range(2 * orders)]
+    salts = [F.xxhash64("key", F.lit(round_no), F.lit(i)) if members > 1 else F.lit(0).cast("long") for i in range(members)]
+    firsts = [f"first_{i}" for i in range(members)]
     buckets = (keyed.groupBy("key")
                .agg((F.min("group") != F.max("group")).alias("mixed"),
-                    *[(F.max if i % 2 else F.min)(F.col("text_id").bitwiseXOR(salt)).alias(end)
-                      for i, (end, salt) in enumerate(zip(ends, salts))])
+                    *[F.min(F.col("text_id").bitwiseXOR(salt)).alias(first) for first, salt in zip(firsts, salts)])
                .where("mixed")
-               .select("key", F.array_distinct(F.array(*[F.col(end).bitwiseXOR(salt) for end, salt in zip(ends, salts)]))
+               .select("key", F.array_distinct(F.array(*[F.col(first).bitwiseXOR(salt) for first, salt in zip(firsts, salts)]))
                        .alias("others")))
     pairs = (keyed.join(buckets, "key").select("text_id", "group", F.explode("others").alias("other"))
              .where("text_id <> other"))
@@ -200,8 +202,8 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     rows = written(_hashed_words(docs).mapInArrow(_sketch, "text_id long, doc_id long, keys array<long>"), "sketches")
     keyed = rows.select("text_id", F.explode("keys").alias("key")).distinct()
     links = groups = None
-    for orders in ROUNDS:
-        found = _verified(docs, rows, _candidates(keyed, groups, orders))
+    for round_no, members in enumerate(ROUNDS):
+        found = _verified(docs, rows, _candidates(keyed, groups, members, round_no))
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links)
     texts = rows.groupBy("text_id").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
