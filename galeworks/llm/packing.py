@@ -26,8 +26,9 @@ from galeworks.llm.tables import read, with_slots, written
 TOKENS = 4096
 END_OF_TEXT = 1
 VOCABULARY = "word_bpe_49k.json"
-KNOWN_WORDS = 1_000_000
-SLICE_BYTES = 32_000_000
+KNOWN_WORDS = 700_000
+WORDS_AT_ONCE = 50_000
+SLICE_BYTES = 8_000_000
 
 
 class Encoder:
@@ -67,8 +68,9 @@ class Encoder:
         distinct = words.dictionary.to_pylist()
         if len(self.places) + len(distinct) > KNOWN_WORDS:
             self.forget()
-        if new := [w for w in distinct if w not in self.places]:
-            self._learn(new)
+        new = [w for w in distinct if w not in self.places]
+        for start in range(0, len(new), WORDS_AT_ONCE):
+            self._learn(new[start:start + WORDS_AT_ONCE])
         place = np.fromiter((self.places[w] for w in distinct), np.int64, len(distinct))
         place = place[words.indices.to_numpy(zero_copy_only=False)]
         first, lengths = self.starts[place], self.starts[place + 1] - self.starts[place]
