@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from galeworks.functions.geoid import GULF_STATES, county_of_tract, geo_id_to_tract
-from galeworks.operators.joins import broadcast_if_small, mark_join
+from galeworks.operators.joins import mark_join
 from galeworks.sources.schemas import HAZARD_MEASURES
 
 # Vulnerability-index percentage columns and the proportion each becomes.
@@ -116,9 +116,9 @@ def assemble_features(claims: DataFrame, svi_feat: DataFrame, acs: DataFrame, ha
                           F.col("state_fips").alias("acs_state_fips"))
     hz = hazard.select("tract_geoid", "disasterNumber", *HAZARD_MEASURES)
     df = (outcomes
-          .join(broadcast_if_small(svi_feat), "tract_geoid", "left")
-          .join(broadcast_if_small(acs_cols), "tract_geoid", "left")
-          .join(broadcast_if_small(hz), ["tract_geoid", "disasterNumber"], "left"))
+          .join(svi_feat, "tract_geoid", "left")
+          .join(acs_cols, "tract_geoid", "left")
+          .join(hz, ["tract_geoid", "disasterNumber"], "left"))
     df = mark_join(df, declared_keys,
                    [(F.col("disasterNumber"), "disasterNumber"),
                     (county_of_tract(F.col("tract_geoid")), "county_fips")], "in_fema_decl")

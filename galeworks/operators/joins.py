@@ -1,8 +1,7 @@
-"""Join helpers with an explicit size check before broadcasting.
+"""Join helpers.
 
-A side is broadcast only after counting it and finding it under a row bound;
-larger sides fall through to the planner, which picks a shuffle join and lets
-adaptive execution split skewed partitions.
+Which side of a join is broadcast is left to Spark, which decides from measured sizes at
+run time and splits skewed partitions of the joins that shuffle.
 """
 
 from __future__ import annotations
@@ -10,21 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Row bound for broadcasting a narrow lookup table (a few dozen columns).
-DEFAULT_BROADCAST_ROWS = 2_000_000
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Return ``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
-
-    The count stops early: only ``max_rows + 1`` rows are ever counted.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
-def mark_join(left: DataFrame, keys_df: DataFrame, on: list[tuple[Column, str]], flag: str,
-              max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def mark_join(left: DataFrame, keys_df: DataFrame, on: list[tuple[Column, str]], flag: str) -> DataFrame:
     """Add a 0/1 byte ``flag`` telling whether each left row's key is in ``keys_df``.
 
     ``on`` pairs a left-side expression with a key column of ``keys_df``. The keys
@@ -34,7 +20,6 @@ def mark_join(left: DataFrame, keys_df: DataFrame, on: list[tuple[Column, str]],
     keys = keys_df.select(*names).where(
         F.lit(True) if not names else F.expr(" AND ".join(f"`{n}` IS NOT NULL" for n in names))
     ).distinct().withColumn("__hit", F.lit(1))
-    keys = broadcast_if_small(keys, max_rows)
     tmp = [f"__k{i}" for i in range(len(on))]
     left2 = left.select("*", *[expr.alias(t) for (expr, _), t in zip(on, tmp)])
     renamed = keys.select(*[F.col(n).alias(t) for n, t in zip(names, tmp)], "__hit")

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from galeworks.operators.joins import broadcast_if_small
 
 
 def grouped_rank_quantiles(df: DataFrame, group: list[str], value: str, qs: list[float],
@@ -20,7 +19,7 @@ def grouped_rank_quantiles(df: DataFrame, group: list[str], value: str, qs: list
     away from ``q * n``; groups below ``exact_below`` rows therefore take the
     nearest rank exactly, by numbering their (few) rows.
     """
-    counts = broadcast_if_small(df.groupBy(*group).agg(F.count(F.lit(1)).alias("__n")))
+    counts = df.groupBy(*group).agg(F.count(F.lit(1)).alias("__n"))
     tagged = df.join(counts, group, "inner")
     large = (tagged.where(F.col("__n") >= exact_below).groupBy(*group)
              .agg(F.count(F.lit(1)).alias("n"),
@@ -72,7 +71,7 @@ def bucket_by_quartiles(long_df: DataFrame, group: list[str], value: str) -> Dat
     """
     edges = long_df.groupBy(*group).agg(
         F.percentile(value, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("__e"))
-    joined = long_df.join(broadcast_if_small(edges), group, "inner")
+    joined = long_df.join(edges, group, "inner")
     e = F.col("__e")
     b = quartile_bucket(F.col(value), e[0], e[1], e[2])
     return joined.withColumn("bucket", b).withColumn("label", quartile_label(F.col("bucket"))).drop("__e")
@@ -93,7 +92,7 @@ def box_stats(df: DataFrame, group: list[str], value: str) -> DataFrame:
     fences = qs.select(*group, (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("__lo"),
                        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("__hi"))
     v = F.col(value)
-    tagged = df.join(broadcast_if_small(fences), group, "inner")
+    tagged = df.join(fences, group, "inner")
     w = tagged.groupBy(*group).agg(
         F.min(F.when(v >= F.col("__lo"), v)).alias("whisker_low"),
         F.max(F.when(v <= F.col("__hi"), v)).alias("whisker_high"),
@@ -122,7 +121,7 @@ def exact_medians(long_df: DataFrame, group: list[str], value: str,
         .alias("__b"))
     summary = summary.select(*group, "n", F.col("__b")[0].alias("__lo"), F.col("__b")[1]
                              .alias("__hi"))
-    checked = v.join(broadcast_if_small(summary), group).groupBy(*group, "n", "__lo", "__hi").agg(
+    checked = v.join(summary, group).groupBy(*group, "n", "__lo", "__hi").agg(
         F.count(F.when(F.col("__v") < F.col("__lo"), 1)).alias("__lt"),
         F.count(F.when(F.col("__v") <= F.col("__hi"), 1)).alias("__le"))
     r1, r2 = F.floor((F.col("n") - 1) / 2), F.floor(F.col("n") / 2)
@@ -131,7 +130,7 @@ def exact_medians(long_df: DataFrame, group: list[str], value: str,
         *group, "n",
         F.when(ok, F.col("__lo")).alias("__lo"), F.when(ok, F.col("__hi")).alias("__hi"),
         F.when(ok, F.col("__lt")).otherwise(F.lit(0)).alias("__lt"))
-    t = v.join(broadcast_if_small(bounds), group)
+    t = v.join(bounds, group)
     in_slice = ((F.col("__lo").isNull() | (F.col("__v") >= F.col("__lo")))
                 & (F.col("__hi").isNull() | (F.col("__v") <= F.col("__hi"))))
     counted = t.where(in_slice).groupBy(*group, "n", "__lt", "__v").agg(

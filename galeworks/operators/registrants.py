@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from galeworks.functions.geoid import GULF_STATES, block_to_tract
-from galeworks.operators.joins import broadcast_if_small
 from galeworks.sources.schemas import REGISTRANTS
 
 CLAIMS_KEYS = ["tract_geoid", "disasterNumber"]
@@ -54,8 +53,7 @@ def rollup_claims(registrants: DataFrame) -> DataFrame:
 
 def listed_disaster_numbers(disasters: DataFrame) -> DataFrame:
     """Distinct non-null disaster numbers of the listing (a small, fixed table)."""
-    return broadcast_if_small(
-        disasters.select("disasterNumber").where(F.col("disasterNumber").isNotNull()).distinct())
+    return disasters.select("disasterNumber").where(F.col("disasterNumber").isNotNull()).distinct()
 
 
 def keep_listed_in_states(registrants: DataFrame, disasters: DataFrame,
@@ -70,7 +68,7 @@ def keep_listed_in_states(registrants: DataFrame, disasters: DataFrame,
 
 def storm_name_lookup(disasters: DataFrame) -> DataFrame:
     """One storm name per disaster number (the smallest spelling when several exist)."""
-    return broadcast_if_small(disasters.where(F.col("disasterNumber").isNotNull())
+    return (disasters.where(F.col("disasterNumber").isNotNull())
                               .groupBy("disasterNumber").agg(F.min("storm_name").alias("storm_name")))
 
 
@@ -79,8 +77,7 @@ def tag_storm_names(registrants: DataFrame, disasters: DataFrame) -> DataFrame:
 
     A number listed under two spellings yields the registrant once per spelling.
     """
-    listing = broadcast_if_small(
-        disasters.select("disasterNumber", "storm_name").where(F.col("disasterNumber").isNotNull()))
+    listing = disasters.select("disasterNumber", "storm_name").where(F.col("disasterNumber").isNotNull())
     return registrants.join(listing, "disasterNumber", "inner")
 
 
@@ -186,7 +183,7 @@ def merge_newer(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """
     cols = [f.name for f in REGISTRANTS.fields]
     rest = [c for c in cols if c not in ("id", "lastRefresh")]
-    ids = broadcast_if_small(batch.select("id").where(F.col("id").isNotNull()).distinct())
+    ids = batch.select("id").where(F.col("id").isNotNull()).distinct()
     untouched = stored.join(ids, "id", "left_anti")
     affected = stored.join(ids, "id", "left_semi")
     both = (affected.select(*cols, F.lit(1).alias("__stored"))
@@ -200,5 +197,5 @@ def merge_newer(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def replace_keys(stored: DataFrame, changed: DataFrame, keys: list[str]) -> DataFrame:
     """Stored rows whose key is not in ``changed``, plus every ``changed`` row."""
-    kept = stored.join(broadcast_if_small(changed.select(*keys).distinct()), keys, "left_anti")
+    kept = stored.join(changed.select(*keys).distinct(), keys, "left_anti")
     return kept.unionByName(changed.select(*stored.columns))

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from galeworks.functions.geoid import GULF_STATES
 from galeworks.operators import features as FE
 from galeworks.operators import registrants as R
-from galeworks.operators.joins import broadcast_if_small
 from galeworks.plans.claims import GULF_CLAIMS_CTE
+from galeworks.session import new_work_dir
 from galeworks.sources import schemas
 from galeworks.sources.readers import read_optional_table, read_table, table_path
 from galeworks.sources.writers import write_csv, write_parquet
@@ -156,18 +156,14 @@ def load_feature_inputs(spark: SparkSession, data_dir: str, optional_inputs: boo
             return read_table(spark, data_dir, name)
         return read_optional_table(spark, table_path(data_dir, name), schemas.TABLES[name],
                                    schemas.REQUIRED[name])
-    declared = (read_table(spark, data_dir, "declared_areas")
-                if os.path.exists(table_path(data_dir, "declared_areas")) or "://" in data_dir else None)
-    exposure = (read_table(spark, data_dir, "exposure_pairs")
-                if os.path.exists(table_path(data_dir, "exposure_pairs")) or "://" in data_dir else None)
     return {
         "registrants": read_table(spark, data_dir, "registrants"),
         "disasters": read_table(spark, data_dir, "disasters"),
         "svi": read_table(spark, data_dir, "svi_tracts"),
         "acs_raw": read_table(spark, data_dir, "acs_raw"),
         "hazard": optional("hazard"),
-        "declared_areas": declared,
-        "exposure_pairs": exposure,
+        "declared_areas": optional("declared_areas"),
+        "exposure_pairs": optional("exposure_pairs"),
     }
 
 
@@ -195,6 +191,22 @@ def write_feature_table(spark: SparkSession, data_dir: str, out_dir: str) -> dic
     return paths
 
 
+def stored_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the feature table as CSV and Parquet under the work folder; return the stored rows."""
+    stored = spark.read.parquet(write_feature_table(spark, data_dir, new_work_dir(spark, "features"))["parquet"])
+    # The partition column comes back as the narrowest type that holds its values.
+    return stored.withColumn("disasterNumber", F.col("disasterNumber").cast("long")).select(*FE.FEATURE_COLUMNS)
+
+
+def stored_basic_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the older feature table as headed CSV, cut from a typed copy; return that copy."""
+    out_dir = new_work_dir(spark, "basic-features")
+    write_parquet(basic_feature_table(spark, data_dir), os.path.join(out_dir, "typed"))
+    stored = spark.read.parquet(os.path.join(out_dir, "typed"))
+    write_csv(stored, os.path.join(out_dir, "features_csv"))
+    return stored
+
+
 def svi_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gulf-state tract vulnerability features."""
     return FE.svi_features(read_table(spark, data_dir, "svi_tracts"))
@@ -212,6 +224,11 @@ def write_acs_clean_table(spark: SparkSession, data_dir: str, out_dir: str) -> s
     return path
 
 
+def stored_acs_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the clean census table under the work folder and return it read back."""
+    return spark.read.parquet(write_acs_clean_table(spark, data_dir, new_work_dir(spark, "acs")))
+
+
 def claims_outcome_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gulf claims as modelling outcomes."""
     from galeworks.plans.claims import gulf_claims
@@ -229,7 +246,7 @@ def svi_simple_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def declared_tract_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracts inside declared counties, one row per tract and disaster."""
     shapes = read_table(spark, data_dir, "tract_shapes").select("tract_geoid")
-    keys = broadcast_if_small(FE.declared_county_keys(read_table(spark, data_dir, "declared_areas")))
+    keys = FE.declared_county_keys(read_table(spark, data_dir, "declared_areas"))
     joined = shapes.join(keys, F.substring(shapes["tract_geoid"], 1, 5) == keys["county_fips"], "inner")
     return joined.select("tract_geoid", "disasterNumber").distinct()
 

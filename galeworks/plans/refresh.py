@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galeworks.operators import registrants as R
-from galeworks.operators.joins import broadcast_if_small
 from galeworks.plans.features import build_features, load_feature_inputs
 from galeworks.session import new_work_dir
 from galeworks.sources.snapshots import SnapshotTable
@@ -37,7 +36,7 @@ def touched_pairs(batch: DataFrame, disasters: DataFrame) -> DataFrame:
 def registrations_of(registrants: DataFrame, pairs: DataFrame) -> DataFrame:
     """Registrations whose derived pair is among ``pairs`` (a semi join, rows kept whole)."""
     cols = registrants.columns
-    tagged = R.with_tract(registrants).join(broadcast_if_small(pairs), PAIR, "left_semi")
+    tagged = R.with_tract(registrants).join(pairs, PAIR, "left_semi")
     return tagged.select(*cols)
 
 
@@ -45,7 +44,7 @@ def merge_batch(table: SnapshotTable, landed: DataFrame, batch: DataFrame, input
     """Rebuild the pairs ``batch`` touches from all ``landed`` rows and swap them in."""
     pairs = touched_pairs(batch, inputs["disasters"]).checkpoint(eager=True)
     fresh = build_features(**{**inputs, "registrants": registrations_of(landed, pairs)})
-    kept = table.read().join(broadcast_if_small(pairs), PAIR, "left_anti")
+    kept = table.read().join(pairs, PAIR, "left_anti")
     return table.replace(kept.unionByName(fresh))
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from galeworks.operators import registrants as R
-from galeworks.operators.joins import broadcast_if_small
 from galeworks.plans.features import build_features, features_from_claims, load_feature_inputs
 from galeworks.session import new_work_dir
 from galeworks.sources.snapshots import SnapshotTable
@@ -31,7 +30,7 @@ def run_feature_refresh(stream: DataFrame, inputs: dict, table: SnapshotTable,
     def refresh(changed: DataFrame, _batch_id: int) -> None:
         fresh = features_from_claims(changed, **attrs)
         pairs = changed.select(*PAIR).distinct()
-        kept = table.read().join(broadcast_if_small(pairs), PAIR, "left_anti")
+        kept = table.read().join(pairs, PAIR, "left_anti")
         table.replace(kept.unionByName(fresh))
 
     q = (claims.writeStream.outputMode("update").foreachBatch(refresh)
