@@ -117,7 +117,7 @@ def fit_languages(labelled: DataFrame, rows: int = ROWS_PER_LANGUAGE) -> Languag
     parts = 1_000_000
     chance = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(int(parts * min(1.0, rows / n)) + 1)) for lang, n in sizes.items()])
     sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(parts)) < chance)
-    table = sample.mapInPandas(shares, "lang string, x array<float>").toPandas()
+    table = sample.mapInPandas(shares, "lang string, x array<float>").toArrow().to_pandas()
     # The rows arrive in no fixed order; sorted, the same rows give the same model.
     table["key"] = [v.tobytes() for v in table["x"]]
     table = table.sort_values(["lang", "key"])

@@ -121,7 +121,7 @@ def fit_toxicity(labelled: DataFrame, rows: int = TRAINING_ROWS, kept: int = FEA
             yield pd.DataFrame({"toxic": batch["toxic"], "x": batch["features"].map(pick),
                                 "other": batch["other"].map(lambda names: None if names is None else pick(names))})
 
-    table = sample.mapInPandas(chosen, "toxic int, x array<int>, other array<int>").toPandas()
+    table = sample.mapInPandas(chosen, "toxic int, x array<int>, other array<int>").toArrow().to_pandas()
     x = np.zeros((len(table), len(places)), np.float32)
     for i, own in enumerate(table["x"]):
         x[i, own] = 1
