@@ -139,6 +139,8 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [batch["text_id"], batch["doc_id"], pa.array(keys, pa.list_(pa.int64()))],
             ["text_id", "doc_id", "keys"])
+        # Workers live on after this stage; what they no longer need goes back.
+        pa.default_memory_pool().release_unused()
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,6 +148,7 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = [similarity(shingles(x), shingles(y)) >= SIMILARITY
                 for x, y in zip(_arrays(batch["words_a"]), _arrays(batch["words_b"]))]
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        pa.default_memory_pool().release_unused()
 
 
 def _candidates(keyed: DataFrame, groups: DataFrame | None, members: int, round_no: int) -> DataFrame:

@@ -26,9 +26,9 @@ from galeworks.llm.tables import read, with_slots, written
 TOKENS = 4096
 END_OF_TEXT = 1
 VOCABULARY = "word_bpe_49k.json"
-KNOWN_WORDS = 700_000
-WORDS_AT_ONCE = 50_000
-SLICE_BYTES = 8_000_000
+KNOWN_WORDS = 500_000
+WORDS_AT_ONCE = 20_000
+SLICE_BYTES = 4_000_000
 
 
 class Encoder:
@@ -96,6 +96,7 @@ def token_arrays(texts: pa.Array, vocabulary: str) -> Iterator[np.ndarray]:
         ids, after = encoder(vocabulary).encode(texts.slice(start, stop - start))
         for own in np.split(ids, after[:-1]):
             yield np.append(own, np.uint32(END_OF_TEXT))
+        pa.default_memory_pool().release_unused()
         start = stop
 
 
