@@ -6,41 +6,21 @@ divided by the training population standard deviation (1 when it is 0).
 Features with no training value are dropped. The fitted constants are one small
 row per feature.
 
-Trees and forests are MLlib estimators. MLlib draws bootstrap samples per
-partition, so training rows are first laid out by a hash of their values into a
-fixed number of partitions and sorted inside them; the same rows then give the
-same model however the input was partitioned.
+Every family is a function of training rows (``x``, ``y``), test rows (``__tid``, ``x``)
+and its parameters. It returns ``__tid`` with ``pred_log``, and the fitted model if any.
 """
 
 from __future__ import annotations
 
-import math
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from galeworks.models.trees import Candidate, Growth, fit_trees, predict_trees
 from galeworks.operators.knn import knn_predict
 from galeworks.operators.quantiles import exact_medians
-
-# MLlib's deepest tree; an unlimited depth maps to it.
-MAX_DEPTH = 30
-# Candidate thresholds per feature for MLlib's tree splits. Each tree level
-# costs a pass per node group; more bins make every pass slower (128 bins
-# trained a 50-tree forest 3.4x slower than 32 on the sf0.1 matrix).
-MAX_BINS = 32
-# Memory MLlib may use per pass for node statistics; larger groups mean fewer
-# passes over the training rows.
-NODE_MEMORY_MB = 1024
-# Trees per concurrently fitted sub-forest, and how many fit at once.
-FOREST_CHUNK = 50
-FOREST_THREADS = 4
-# Training rows per partition of the deterministic layout.
-LAYOUT_ROWS = 100_000
-SEED = 42
+from galeworks.session import checkpoint_root
 
 
 @dataclass(frozen=True)
@@ -88,153 +68,32 @@ def transform(df: DataFrame, prep: Prep) -> DataFrame:
     return df.withColumn("x", F.array(*xs))
 
 
-def _layout(train: DataFrame) -> DataFrame:
-    """Training rows in a data-determined partition layout and order."""
-    n = train.count()
-    parts = max(1, math.ceil(n / LAYOUT_ROWS))
-    key = F.xxhash64(F.lit(SEED), F.to_json(F.struct("x", "y")))
-    return (train.withColumn("__lh", key).repartition(parts, "__lh")
-            .sortWithinPartitions("__lh", F.to_json(F.struct("x", "y"))).drop("__lh"))
-
-
-def _depth(depth) -> int:
-    return MAX_DEPTH if depth is None else min(int(depth), MAX_DEPTH)
-
-
-def _min_leaf(min_leaf: int, min_split: int) -> int:
-    """MLlib has no minimum split size; the nearest rule it has is a minimum child size.
+def tree_setting(family: str, depth: int | None = None, min_split: int = 2, min_leaf: int = 1,
+                 n_trees: int = 1, max_features: float | str = 1.0, max_samples: float = 1.0) -> Candidate:
+    """How the trees of a family grow with the given parameters.
 
-    A node of fewer than ``min_split`` rows can never produce two children of
-    ``ceil(min_split / 2)`` rows, so that bound blocks every split the minimum
-    split size blocks (and some unbalanced splits of larger nodes).
+    A forest draws features at each split and as many rows as there are; bagging draws
+    features once for each tree.
     """
-    return max(int(min_leaf), math.ceil(int(min_split) / 2))
-
-
-def _subset_strategy(max_features, n_features: int) -> str:
-    if max_features == "sqrt":
-        return str(max(1, math.isqrt(n_features)))
-    return str(max(1, math.floor(float(max_features) * n_features)))
-
-
-def _vec(df: DataFrame) -> DataFrame:
-    return df.withColumn("features", array_to_vector("x"))
-
-
-def fit_tree(laid: DataFrame, depth=None, min_split: int = 2, min_leaf: int = 1):
-    """A squared-error MLlib regression tree on rows from ``layout_for_trees``."""
-    est = DecisionTreeRegressor(labelCol="y", maxDepth=_depth(depth),
-                                minInstancesPerNode=_min_leaf(min_leaf, min_split),
-                                maxBins=MAX_BINS, seed=SEED, maxMemoryInMB=NODE_MEMORY_MB,
-                                cacheNodeIds=True)
-    return est.fit(laid)
-
-
-def tree_key(depth=None, min_split: int = 2, min_leaf: int = 1) -> tuple:
-    """The MLlib settings a tree's parameters map to; equal keys fit equal trees."""
-    return _depth(depth), _min_leaf(min_leaf, min_split)
-
-
-def subset_strategy(max_features, n_features: int) -> str:
-    return _subset_strategy(max_features, n_features)
-
-
-def predict_tree(train: DataFrame, test: DataFrame, depth=None, min_split: int = 2,
-                 min_leaf: int = 1) -> DataFrame:
-    """(__tid, pred_log, [model]) for a squared-error regression tree."""
-    model = fit_tree(layout_for_trees(train), depth, min_split, min_leaf)
-    out = model.transform(_vec(test)).select("__tid", F.col("prediction").alias("pred_log"))
-    return out, model
+    if family == "decision_tree":
+        return Candidate(Growth(min_leaf), 1, depth, min_split)
+    if family == "random_forest":
+        return Candidate(Growth(min_leaf, 1.0, 1.0, max_features), n_trees, depth, min_split)
+    return Candidate(Growth(1, max_samples, max_features, 1.0), n_trees)
 
 
-def layout_for_trees(train: DataFrame) -> DataFrame:
-    """Training rows laid out for MLlib tree fits, with the ``features`` vector."""
-    return _vec(_layout(train))
+def fit_tree_model(train: DataFrame, setting: Candidate) -> DataFrame:
+    """The trees of a setting fitted on ``train``, as a checkpointed table."""
+    checkpoint_root(train.sparkSession)
+    return fit_trees(train, setting.trees, setting.growth).checkpoint(eager=True)
 
 
-def fit_subforests(laid: DataFrame, n_trees: int = 200, depth=None, min_split: int = 2,
-                   min_leaf: int = 1, strategy: str = "all", max_samples: float = 1.0):
-    """(sizes, models): a forest of ``n_trees`` as sub-forests of at most ``FOREST_CHUNK`` trees.
-
-    Sub-forest ``i`` has seed ``SEED + 1000 * i``, so the first sub-forests of a
-    larger forest are exactly the sub-forests of a smaller one: a forest of
-    ``m`` trees (a whole number of chunks) is a prefix of any larger forest.
-    Sub-forests are submitted concurrently; MLlib spends most of a deep
-    forest's time in per-level passes that leave cores idle.
-    """
-    sizes = [min(FOREST_CHUNK, int(n_trees) - s) for s in range(0, int(n_trees), FOREST_CHUNK)]
-
-    def fit(i: int):
-        est = RandomForestRegressor(
-            labelCol="y", numTrees=sizes[i], maxDepth=_depth(depth),
-            minInstancesPerNode=_min_leaf(min_leaf, min_split), maxBins=MAX_BINS,
-            featureSubsetStrategy=strategy, bootstrap=True,
-            subsamplingRate=float(max_samples), seed=SEED + 1000 * i,
-            maxMemoryInMB=NODE_MEMORY_MB, cacheNodeIds=True)
-        return est.fit(laid)
-
-    with ThreadPoolExecutor(max_workers=min(len(sizes), FOREST_THREADS)) as pool:
-        models = list(pool.map(fit, range(len(sizes))))
-    return sizes, models
-
-
-def forest_predictions(models, sizes: list[int], test: DataFrame, counts: list[int],
-                       keep: list[str]) -> DataFrame:
-    """``keep`` columns of ``test`` plus ``pred_<n>`` for each tree count ``n`` in ``counts``.
-
-    Each count must be a prefix sum of ``sizes``; its prediction is the mean over
-    its first ``n`` trees (each sub-forest's mean weighted by its tree count).
-    """
-    tv = _vec(test)
-    for i, m in enumerate(models):
-        tv = m.copy().setPredictionCol(f"__p{i}").transform(tv)
-    outs = []
-    for n in counts:
-        total, used, expr = 0, 0, F.lit(0.0)
-        while total < n:
-            expr = expr + F.col(f"__p{used}") * F.lit(sizes[used] / int(n))
-            total += sizes[used]
-            used += 1
-        if total != n:
-            raise ValueError(f"{n} trees is not a prefix of sub-forests {sizes}")
-        outs.append(expr.alias(f"pred_{n}"))
-    return tv.select(*keep, *outs)
-
-
-def forest_importances(models, sizes: list[int]) -> list[float]:
-    """Impurity importances of a forest: sub-forest importances weighted by tree count."""
-    total = sum(sizes)
-    acc = None
-    for m, n in zip(models, sizes):
-        v = m.featureImportances.toArray() * (n / total)
-        acc = v if acc is None else acc + v
-    s = float(acc.sum())
-    return [float(a / s) if s > 0 else 0.0 for a in acc]
-
-
-def predict_forest(train: DataFrame, test: DataFrame, n_trees: int = 200, depth=None,
-                   min_split: int = 2, min_leaf: int = 1, max_features=1.0,
-                   max_samples: float = 1.0) -> DataFrame:
-    """Random forest: bootstrap rows per tree, a feature sample at each split."""
-    n_features = len(train.first()["x"])
-    laid = layout_for_trees(train).cache()
-    sizes, models = fit_subforests(laid, n_trees, depth, min_split, min_leaf,
-                                   _subset_strategy(max_features, n_features), max_samples)
-    laid.unpersist()
-    out = forest_predictions(models, sizes, test, [int(n_trees)], ["__tid"])
-    return out.withColumnRenamed(f"pred_{int(n_trees)}", "pred_log"), (sizes, models)
-
-
-def predict_bagging(train: DataFrame, test: DataFrame, n_trees: int = 10,
-                    max_samples: float = 1.0, max_features: float = 1.0) -> DataFrame:
-    """Bagged unlimited trees: rows sampled with replacement per tree.
-
-    With all features this is exactly a forest that samples no features at its
-    splits. A feature fraction below 1 is drawn at each split (MLlib samples
-    features per node, not per tree); a subset fixed per tree would need one
-    Spark job per tree.
-    """
-    return predict_forest(train, test, n_trees, None, 2, 1, float(max_features), max_samples)
+def _predict_trees(family: str):
+    def predict(train: DataFrame, test: DataFrame, **params) -> tuple[DataFrame, DataFrame]:
+        setting = tree_setting(family, **params)
+        model = fit_tree_model(train, setting)
+        return predict_trees(model, test, setting.depth, setting.min_split), model
+    return predict
 
 
 def predict_knn(train: DataFrame, test: DataFrame, k: int = 5, weights: str = "uniform",
@@ -244,9 +103,9 @@ def predict_knn(train: DataFrame, test: DataFrame, k: int = 5, weights: str = "u
 
 FAMILIES = {
     "knn": predict_knn,
-    "decision_tree": predict_tree,
-    "random_forest": predict_forest,
-    "bagging": predict_bagging,
+    "decision_tree": _predict_trees("decision_tree"),
+    "random_forest": _predict_trees("random_forest"),
+    "bagging": _predict_trees("bagging"),
 }
 
 BASELINE_PARAMS = {
