@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galeworks.llm.memory import release_memory
 from galeworks.llm.tables import read
 
 EDITS = 0.05
@@ -103,6 +104,9 @@ def _search(items: list[tuple[int | None, str]], edits: float) -> Callable[[str
         for batch in texts:
             yield pd.Series([[dict(zip(("item_id", "distance", "start", "end"), hit)) for hit in searcher.search(t)]
                              for t in batch], dtype=object)
+            # Workers live on after this stage; what they no longer need goes back.
+            del batch
+            release_memory()
 
     return search
 

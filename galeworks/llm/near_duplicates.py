@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from galeworks.llm.components import connected_components
+from galeworks.llm.memory import release_memory
 from galeworks.llm.tables import read, sent_if_small, written
 
 WORDS = 5
@@ -140,7 +141,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [batch["text_id"], batch["doc_id"], pa.array(keys, pa.list_(pa.int64()))],
             ["text_id", "doc_id", "keys"])
         # Workers live on after this stage; what they no longer need goes back.
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,7 +149,7 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keep = [similarity(shingles(x), shingles(y)) >= SIMILARITY
                 for x, y in zip(_arrays(batch["words_a"]), _arrays(batch["words_b"]))]
         yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def _candidates(keyed: DataFrame, groups: DataFrame | None, members: int, round_no: int) -> DataFrame:

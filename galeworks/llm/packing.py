@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from galeworks.llm.memory import release_memory
 from galeworks.llm.tables import read, with_slots, written
 
 TOKENS = 4096
@@ -87,16 +88,16 @@ def encoder(vocabulary: str) -> Encoder:
 
 def token_arrays(texts: pa.Array, vocabulary: str) -> Iterator[np.ndarray]:
     """The ids of each text with the end-of-text id after them; null counts as empty."""
-    texts = pc.fill_null(texts, "")
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
     start = 0
+    release_memory()
     while start < len(texts):
         used = ends[start - 1] if start else 0
         stop = max(start + 1, int(np.searchsorted(ends, used + SLICE_BYTES, "right")))
-        ids, after = encoder(vocabulary).encode(texts.slice(start, stop - start))
+        ids, after = encoder(vocabulary).encode(pc.fill_null(texts.slice(start, stop - start), ""))
         for own in np.split(ids, after[:-1]):
             yield np.append(own, np.uint32(END_OF_TEXT))
-        pa.default_memory_pool().release_unused()
+        release_memory()
         start = stop
 
 
