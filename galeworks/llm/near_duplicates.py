@@ -4,8 +4,9 @@ A document is its sequence of five-word shingles. Order MinHash draws, for each
 several random orders, the few smallest occurrence-labelled shingles and keeps them in
 text order, so two documents agree on a sketch only if they share those shingles in the
 same order. Documents that agree on a sketch are compared with a few members of that
-sketch's bucket, which keeps the work linear in the number of documents, and a banded
-alignment of the shingle sequences decides. Further rounds compare what is still apart
+sketch's bucket, which keeps the work linear in the number of documents. A bit map of each
+text's shingles rules out pairs that cannot be alike, and a banded alignment of the shingle
+sequences decides on the others. Further rounds compare what is still apart
 inside a bucket with more of its members. Linked documents form classes.
 """
 
@@ -28,6 +29,8 @@ SKETCHES = 12
 DRAWN = 3
 # How many members of a bucket all others are compared with, in each round.
 ROUNDS = (1, 8, 8)
+# 64-bit words in a text's bit map of shingles.
+MAP_WORDS = 8
 
 _SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -71,6 +74,28 @@ def order_sketches(items: np.ndarray, sketches: int = SKETCHES, drawn: int = DRA
     return out.view(np.int64)
 
 
+def shingle_map(items: np.ndarray) -> np.ndarray:
+    """A bit for every shingle hash; a bit that another text lacks is a shingle it lacks."""
+    found = np.zeros(64 * MAP_WORDS, bool)
+    found[items % np.uint64(64 * MAP_WORDS)] = True
+    return np.packbits(found).view(np.int64)
+
+
+def may_be_alike(a: str, b: str) -> Column:
+    """Whether two texts, structs of ``size`` and ``bits``, can share enough shingles.
+
+    Never false for texts as similar as ``SIMILARITY``; long texts fill their bit maps and
+    pass more often than short ones.
+    """
+    def held(x: str, y: str) -> Column:
+        lacking = [F.bit_count(F.col(f"{x}.bits")[i].bitwiseAND(F.bitwise_not(F.col(f"{y}.bits")[i])))
+                   for i in range(MAP_WORDS)]
+        return F.col(f"{x}.size") - sum(lacking[1:], lacking[0])
+
+    total = F.col(f"{a}.size") + F.col(f"{b}.size")
+    return F.least(held(a, b), held(b, a)) * (1 + SIMILARITY) >= SIMILARITY * total - 1e-6
+
+
 def shared_in_order(a: list[int], b: list[int], band: int) -> int:
     """Length of the longest common subsequence of ``a`` and ``b`` within ``band``.
 
@@ -135,11 +160,13 @@ def _arrays(column: pa.ListArray) -> Iterator[np.ndarray]:
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        keys = [order_sketches(shingles(w)) if len(w) else np.empty(0, np.int64)
-                for w in _arrays(batch["words"])]
+        items = [shingles(w) for w in _arrays(batch["words"])]
+        keys = [order_sketches(x) if len(x) else np.empty(0, np.int64) for x in items]
         yield pa.RecordBatch.from_arrays(
-            [batch["text_id"], batch["doc_id"], pa.array(keys, pa.list_(pa.int64()))],
-            ["text_id", "doc_id", "keys"])
+            [batch["text_id"], batch["doc_id"], pa.array(keys, pa.list_(pa.int64())),
+             pa.array([len(x) for x in items], pa.int64()),
+             pa.array([shingle_map(x) for x in items], pa.list_(pa.int64()))],
+            ["text_id", "doc_id", "keys", "size", "bits"])
         # Workers live on after this stage; what they no longer need goes back.
         release_memory()
 
@@ -152,17 +179,17 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
 
 
-def _candidates(keyed: DataFrame, groups: DataFrame | None, members: int, round_no: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of texts that share a bucket but no group yet.
+def _candidates(keyed: DataFrame, marks: DataFrame, groups: DataFrame | None, members: int, round_no: int) -> DataFrame:
+    """Pairs ``a``, ``b`` of texts that share a bucket but no group yet and may be alike.
 
     A single member is the one with the smallest id, so that a text's buckets mostly agree
     on it and large groups stay cheap. Several are drawn in orders of the bucket's own.
     """
     if groups is None:
-        keyed = keyed.withColumn("group", F.col("text_id"))
+        keyed, marks = (t.withColumn("group", F.col("text_id")) for t in (keyed, marks))
     else:
-        keyed = (keyed.join(groups.toDF("text_id", "group"), "text_id", "left")
-                 .withColumn("group", F.coalesce("group", "text_id")))
+        keyed, marks = (t.join(groups.toDF("text_id", "group"), "text_id", "left")
+                        .withColumn("group", F.coalesce("group", "text_id")) for t in (keyed, marks))
     salts = [F.xxhash64("key", F.lit(round_no), F.lit(i)) if members > 1 else F.lit(0).cast("long") for i in range(members)]
     firsts = [f"first_{i}" for i in range(members)]
     buckets = (keyed.groupBy("key")
@@ -171,12 +198,15 @@ def _candidates(keyed: DataFrame, groups: DataFrame | None, members: int, round_
                .where("mixed")
                .select("key", F.array_distinct(F.array(*[F.col(first).bitwiseXOR(salt) for first, salt in zip(firsts, salts)]))
                        .alias("others")))
-    pairs = (keyed.join(buckets, "key").select("text_id", "group", F.explode("others").alias("other"))
-             .where("text_id <> other"))
-    if groups is not None:
-        pairs = (pairs.join(groups.toDF("other", "other_group"), "other", "left")
-                 .where(F.col("group") != F.coalesce("other_group", "other")))
-    return pairs.select(F.least("text_id", "other").alias("a"), F.greatest("text_id", "other").alias("b")).distinct()
+    marks = marks.select("text_id", F.struct("text_id", "group", "size", "bits").alias("own"))
+    # At most ``members`` texts a bucket; they carry their bit maps to the rest of it.
+    others = (buckets.select("key", F.explode("others").alias("text_id")).join(marks, "text_id")
+              .groupBy("key").agg(F.collect_list("own").alias("others")))
+    held = keyed.join(buckets, "key", "left_semi").select("key", "text_id").join(marks, "text_id")
+    pairs = (held.join(others, "key").select("own", F.explode("others").alias("other"))
+             .where("own.group <> other.group").where(may_be_alike("own", "other")))
+    return pairs.select(F.least("own.text_id", "other.text_id").alias("a"),
+                        F.greatest("own.text_id", "other.text_id").alias("b")).distinct()
 
 
 def _verified(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -203,11 +233,12 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     count each time. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = written(_hashed_words(docs).mapInArrow(_sketch, "text_id long, doc_id long, keys array<long>"), "sketches")
+    rows = written(_hashed_words(docs).mapInArrow(_sketch, "text_id long, doc_id long, keys array<long>, size long, bits array<long>"), "sketches")
     keyed = rows.select("text_id", F.explode("keys").alias("key")).distinct()
+    marks = rows.select("text_id", "size", "bits").dropDuplicates(["text_id"])
     links = groups = None
     for round_no, members in enumerate(ROUNDS):
-        found = _verified(docs, rows, _candidates(keyed, groups, members, round_no))
+        found = _verified(docs, rows, _candidates(keyed, marks, groups, members, round_no))
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links)
     texts = rows.groupBy("text_id").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))

@@ -72,6 +72,22 @@ def test_near_duplicates_match_brute_force(docs):
     assert kept.count() == len(set(group))
 
 
+def test_bit_maps_rule_out_no_alike_pair(spark):
+    rng = random.Random(11)
+    rows, alike = [], []
+    for n in [1, 4, 5, 30, 200, 3000] * 10:
+        text = words(rng, n)
+        other = edited(rng, text, rng.randint(0, 1 + n // 40)) if rng.random() < 0.8 else words(rng, n)
+        items = [near_duplicates.shingles(np.array([zlib.crc32(w.encode()) for w in t], np.int64)) for t in (text, other)]
+        alike.append(near_duplicates.similarity(*items) >= near_duplicates.SIMILARITY)
+        rows.append((len(rows), *[(len(x), near_duplicates.shingle_map(x).tolist()) for x in items]))
+    side = "struct<size:long,bits:array<long>>"
+    table = spark.createDataFrame(rows, f"n long, a {side}, b {side}")
+    passed = {r["n"] for r in table.where(near_duplicates.may_be_alike("a", "b")).collect()}
+    assert any(alike) and {n for n, yes in enumerate(alike) if yes} <= passed
+    assert len(passed) < len(rows)
+
+
 def test_banded_alignment_is_the_longest_common_subsequence():
     rng = random.Random(5)
     for _ in range(200):
