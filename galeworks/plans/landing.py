@@ -47,28 +47,26 @@ def land_in_batches(spark: SparkSession, source: DataFrame, root: str,
     """Append ``source`` to the raw table at ``root`` in batches, resuming where a run stopped.
 
     Batches are fixed slices of a seeded-hash order of the rows, so every run
-    cuts the same batches whatever the source's partitioning. Each batch is
-    written to a fresh scratch folder and renamed into place; a batch whose
-    final folder exists is committed and skipped. ``stop_after`` ends the run
-    after that many newly written batches (to stop a run on purpose).
+    cuts the same batches whatever the source's partitioning. All missing batches
+    are written to a fresh scratch folder in one pass over the source, then
+    renamed into place one by one; a batch whose final folder exists is committed
+    and skipped. ``stop_after`` limits how many a run adds (to stop it on purpose).
     """
     src = source.select(*COLUMNS)
-    n = src.count()
-    ranked = hash_ranks(src, COLUMNS, BATCH_SEED, "__pos").withColumn(
-        "__batch", F.floor(F.col("__pos") / batch_rows).cast("long"))
+    batches = math.ceil(src.count() / batch_rows)
     done = committed_batches(spark, root)
-    written = 0
-    for b in range(math.ceil(n / batch_rows)):
-        if b in done:
-            continue
-        if stop_after is not None and written >= stop_after:
-            break
+    pending = [b for b in range(batches) if b not in done][:stop_after]
+    if pending:
+        ranked = hash_ranks(src, COLUMNS, BATCH_SEED, "__pos").withColumn(
+            "batch", F.floor(F.col("__pos") / batch_rows).cast("long"))
         scratch = f"{root}/_scratch/{uuid.uuid4().hex}"
-        ranked.where(F.col("__batch") == b).select(*COLUMNS).write.parquet(scratch)
-        if not rename(spark, scratch, f"{root}/batch={b}"):
-            raise RuntimeError(f"could not commit batch {b} under {root}")
-        create_text(spark, f"{root}/_committed/{b:08d}", "ok")
-        written += 1
+        # A batch is one task's work, so it becomes one file.
+        (ranked.where(F.col("batch").isin(pending)).select("batch", *COLUMNS).repartition("batch")
+         .write.partitionBy("batch").parquet(scratch))
+        for b in pending:
+            if not rename(spark, f"{scratch}/batch={b}", f"{root}/batch={b}"):
+                raise RuntimeError(f"could not commit batch {b} under {root}")
+            create_text(spark, f"{root}/_committed/{b:08d}", "ok")
     return read_landed(spark, root)
 
 
