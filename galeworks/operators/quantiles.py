@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def grouped_rank_quantiles(df: DataFrame, group: list[str], value: str, qs: list[float],
                            names: list[str], accuracy: int = 10000,
                            exact_below: int = 200) -> DataFrame:
@@ -39,15 +38,6 @@ def grouped_rank_quantiles(df: DataFrame, group: list[str], value: str, qs: list
     return large.unionByName(small)
 
 
-def interpolated_quantile(col: str | Column, q: float) -> Column:
-    """Exact quantile, linear between the values at ranks floor and ceil of ``1 + q (n - 1)``.
-
-    Spark's ``percentile`` keeps a map of distinct values to counts, so memory
-    follows the number of distinct values, not rows.
-    """
-    return F.percentile(col, F.lit(q))
-
-
 QUARTILE_LABELS = ["Q1 (Low)", "Q2", "Q3", "Q4 (High)"]
 
 
@@ -102,7 +92,7 @@ def box_stats(df: DataFrame, group: list[str], value: str) -> DataFrame:
 
 
 def exact_medians(long_df: DataFrame, group: list[str], value: str,
-                  accuracy: int = 1_000_000) -> DataFrame:
+                  accuracy: int = 10_000) -> DataFrame:
     """Per group: the exact median of non-null ``value`` (mean of the two middle values) and ``n``.
 
     An exact median needs every value in order, which would pull a whole
