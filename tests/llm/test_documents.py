@@ -72,6 +72,17 @@ def test_near_duplicates_match_brute_force(docs):
     assert kept.count() == len(set(group))
 
 
+def test_near_copies_meet_among_documents_with_a_common_passage(spark):
+    rng = random.Random(21)
+    passage, rows = words(rng, 170), []
+    for i in range(400):
+        # The two documents of a pair share the passage and a third of their own words.
+        own = words(rng, 30)
+        rows += [(2 * i, " ".join(passage + own)), (2 * i + 1, " ".join(passage + own[:10] + words(rng, 20)))]
+    found = near_duplicates.duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["class_id"]) for r in found} == {(i, i - i % 2) for i in range(800)}
+
+
 def test_bit_maps_rule_out_no_alike_pair(spark):
     rng = random.Random(11)
     rows, alike = [], []
