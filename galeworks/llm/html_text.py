@@ -10,6 +10,7 @@ paragraphs and headings of an article stay with it.
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from html.parser import HTMLParser
 
 import numpy as np
@@ -28,6 +29,10 @@ REGIONS = frozenset("body article main section div td".split())
 BLOCKS = REGIONS | frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd table tr th blockquote pre figure figcaption "
                              "header address hr html caption details summary".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
+# Elements whose end tag may be left out before each of these start tags.
+ENDED = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"},
+         "option": {"option"}, "optgroup": {"option", "optgroup"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"},
+         "tr": {"tr", "td", "th", "p"}} | dict.fromkeys(("thead", "tbody", "tfoot"), {"thead", "tbody", "tfoot", "tr", "td", "th", "p"})
 # Words in a class, id or role that mark menus, notices, adverts and comments.
 MARKED = re.compile(r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|sponsor\w*|promo\w*|cookie\w*|consent|notice|newsletter|"
                     r"subscribe|popup|modal|menu|nav|navbar|navigation|breadcrumbs?|sidebar|footer|site-header|"
@@ -42,6 +47,8 @@ class Blocks(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[int, str, int]] = []
         self.open: list[tuple[str, int, bool]] = []  # name, region, skipped
+        self.places: defaultdict[str, list[int]] = defaultdict(list)  # of the open elements of each name
+        self.region_places: list[int] = []
         self.parts: list[str] = []
         self.tags = 0
         self.regions = 0
@@ -52,6 +59,13 @@ class Blocks(HTMLParser):
             self.tags = 0
         self.parts = []
 
+    def _close_from(self, place: int) -> None:
+        for name, _, _ in self.open[place:]:
+            self.places[name].pop()
+            if name in REGIONS:
+                self.region_places.pop()
+        del self.open[place:]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.tags += 1
         if tag in BLOCKS:
@@ -59,28 +73,30 @@ class Blocks(HTMLParser):
         if tag in EMPTY:
             self.parts.append(" ")
             return
+        while self.open and self.open[-1][0] in ENDED.get(tag, ()):
+            self._close_from(len(self.open) - 1)
         region, skipped = self.open[-1][1:] if self.open else (0, False)
-        if tag in ("p", "li") and self.open and self.open[-1][0] == tag:
-            self.open.pop()  # the end tag may be left out
         skipped = skipped or tag in SKIPPED or tag not in ("html", "body", "article", "main") and any(
             MARKED.search(value) for name, value in attrs if value and name in ("class", "id", "role"))
         # A header outside an article belongs to the site, inside it to the article.
-        skipped = skipped or tag == "header" and all(x[0] not in ("article", "main") for x in self.open)
+        skipped = skipped or tag == "header" and not (self.places["article"] or self.places["main"])
         if tag in REGIONS:
             self.regions += 1
             region = self.regions
+            self.region_places.append(len(self.open))
+        self.places[tag].append(len(self.open))
         self.open.append((tag, region, skipped))
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
         if tag in BLOCKS:
             self._end_block()
-        for i in range(len(self.open) - 1, max(-1, len(self.open) - 65), -1):
-            if self.open[i][0] == tag:
-                del self.open[i:]
-                break
-            if self.open[i][0] in REGIONS and tag not in REGIONS and tag not in SKIPPED:
-                break  # a stray end tag closes nothing outside its region
+        if not self.places[tag]:
+            return
+        place = self.places[tag][-1]
+        # A stray end tag closes nothing outside its region.
+        if tag in REGIONS or tag in SKIPPED or not self.region_places or self.region_places[-1] <= place:
+            self._close_from(place)
 
     def handle_data(self, data: str) -> None:
         if not (self.open and self.open[-1][2]):
