@@ -8,6 +8,8 @@ around each hit.
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 
 import ahocorasick
@@ -21,11 +23,20 @@ from galeworks.llm.tables import read
 EDITS = 0.05
 LEAST_CHARS = 20
 BLOCK_CHARS = 8_000_000
+# White space of any script, in a form that Python and Spark read alike.
+SPACE = r"[\t-\r \u0085\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+RESIZED = re.compile(SPACE + "{2,}|\u0130")
 
 
-def plain(text: str | None) -> str:
-    """Lower case, with line breaks as spaces; places stay where they are."""
-    return (text or "").lower().replace("\n", " ")
+def plain(text: str) -> tuple[str, Callable[[int], int]]:
+    """Lower case with each run of white space as one space, and where a place was in ``text``."""
+    starts, shifts = [0], [0]
+    for run in RESIZED.finditer(text):
+        # The capital dotted I is the one letter that grows in lower case.
+        shrunk = -1 if run[0] == "\u0130" else len(run[0]) - 1
+        starts.append(run.start() - shifts[-1] + 1)
+        shifts.append(shifts[-1] + shrunk)
+    return re.sub(SPACE + "+", " ", text.lower()), lambda place: place + shifts[max(0, bisect_right(starts, place) - 1)]
 
 
 def nearest(pattern: dict[str, int], length: int, text: str, budget: int) -> tuple[int, int] | None:
@@ -75,7 +86,7 @@ class Searcher:
         """
         if not text or not self.items:
             return []
-        text = plain(text)
+        text, place = plain(text)
         best: dict[int, tuple[int, int, int]] = {}
         tried: dict[int, int] = {}
         for last, (size, places) in self.pieces.iter(text):
@@ -93,7 +104,7 @@ class Searcher:
                     end = low + hit[1]
                     if hit[0] < best.get(number, (budget + 1,))[0]:
                         best[number] = (hit[0], max(0, end - len(item)), end)
-        return [(self.items[n][0], *hit) for n, hit in sorted(best.items())]
+        return [(self.items[n][0], distance, place(start), place(end - 1) + 1) for n, (distance, start, end) in sorted(best.items())]
 
 
 def _search(items: list[tuple[int | None, str]], edits: float) -> Callable[[str | Column], Column]:
@@ -117,7 +128,7 @@ def _searches(benchmark: DataFrame, edits: float) -> Iterator[Callable[[str | Co
     A block has a bounded number of characters, so it may travel to every task however
     large the benchmark is; each block means one more pass over the documents.
     """
-    text = F.trim(F.regexp_replace(F.lower("text"), r"\s+", " "))
+    text = F.trim(F.regexp_replace(F.lower("text"), SPACE + "+", " "))
     items = (benchmark.select(F.col("item_id").cast("long").alias("item_id"), text.alias("text"))
              .where(F.char_length("text") >= LEAST_CHARS).distinct())
     chars = items.agg(F.sum(F.char_length("text"))).first()[0] or 0

@@ -207,6 +207,17 @@ def test_leaks_are_found_with_edits(spark):
     assert contamination.leaked_items(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_are_found_whatever_the_white_space(spark):
+    rng = random.Random(6)
+    own = words(rng, 40)
+    item = " ".join(own)
+    spread = "\n\n    ".join(" \t ".join(own[i:i + 8]) for i in range(0, 40, 8))
+    before = "\u0130 \n\n  some\u00a0 words  "
+    docs = spark.createDataFrame([(1, f"{before}{spread}  end"), (2, item.replace(" ", "  "))], "doc_id long, text string")
+    found = contamination.leaked_items(docs, spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert sorted(tuple(r) for r in found) == [(1, 7, 0, len(before), len(before) + len(spread)), (2, 7, 0, 0, len(item) + 39)]
+
+
 def test_nearest_is_the_edit_distance():
     rng = random.Random(4)
     for _ in range(200):
