@@ -126,6 +126,20 @@ def test_lines_keep_one_of_each_group(spark):
     assert found == {1: f"{line}\n", 2: "own line here", 3: "", 4: None, 5: "", 6: "a\nb", 7: rows[6][1], 8: rows[7][1], None: other}
 
 
+def test_lines_with_one_changed_word_are_alike(spark):
+    rng = random.Random(14)
+    rows = []
+    for i in range(40):
+        line = words(rng, 24)
+        near = [*line[:12], "".join(rng.choices("xyz", k=4)), *line[13:]]
+        rows += [(2 * i, " ".join(line)), (2 * i + 1, " ".join(near))]
+    sets = [{t[i:i + 5] for i in range(len(t) - 4)} for _, t in rows]
+    alike = [len(a & b) >= 0.8 * len(a | b) for a, b in zip(sets[::2], sets[1::2])]
+    out = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = {r["doc_id"] for r in out if r["text"]}
+    assert sum(alike) > 30 and [2 * i + 1 not in kept for i in range(40)] == alike
+
+
 def test_packing_is_whole_and_gapless(spark, docs):
     from tokenizers import Tokenizer
     vocabulary = packing.read_vocabulary()
