@@ -140,6 +140,19 @@ def test_lines_with_one_changed_word_are_alike(spark):
     assert sum(alike) > 30 and [2 * i + 1 not in kept for i in range(40)] == alike
 
 
+def test_similar_lines_meet_among_lines_of_one_template(spark):
+    rng = random.Random(15)
+    template, rows = words(rng, 28), []
+    for i in range(300):
+        own = words(rng, 10)
+        rows += [(2 * i, " ".join(template + own)), (2 * i + 1, " ".join(template + own[:4] + words(rng, 2) + own[6:]))]
+    sets = [{t[i:i + 5] for i in range(len(t) - 4)} for _, t in rows]
+    alike = {2 * i + 1 for i in range(300) if len(sets[2 * i] & sets[2 * i + 1]) >= 0.8 * len(sets[2 * i] | sets[2 * i + 1])}
+    out = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    removed = {r["doc_id"] for r in out if not r["text"]}
+    assert removed <= alike and len(alike) > 200 and len(removed) >= 0.99 * len(alike)
+
+
 def test_packing_is_whole_and_gapless(spark, docs):
     from tokenizers import Tokenizer
     vocabulary = packing.read_vocabulary()
