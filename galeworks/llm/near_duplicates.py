@@ -253,10 +253,10 @@ def _candidates(keyed: DataFrame, marks: DataFrame, groups: DataFrame | None, me
     """Pairs ``a``, ``b`` of texts that share a bucket but no group yet and may be alike.
 
     A single member is the one with the smallest id, so that a text's buckets mostly agree
-    on it and large groups stay cheap. Several are drawn in orders of the bucket's own.
+    on it and large groups stay cheap. Several are drawn in orders that all buckets share.
     """
     keyed, marks = _grouped(keyed, groups), _grouped(marks, groups)
-    salts = [F.xxhash64("key", F.lit(round_no), F.lit(i)) if members > 1 else F.lit(0).cast("long") for i in range(members)]
+    salts = [F.xxhash64(F.lit(round_no), F.lit(i)) if members > 1 else F.lit(0).cast("long") for i in range(members)]
     firsts = [f"first_{i}" for i in range(members)]
     buckets = (keyed.groupBy("key")
                .agg((F.min("group") != F.max("group")).alias("mixed"),
