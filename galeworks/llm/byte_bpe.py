@@ -12,14 +12,18 @@ from __future__ import annotations
 import base64
 import functools
 import os
+from array import array
 from collections.abc import Callable
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
+from sentencepiece import SentencePieceProcessor
 
 from galeworks.llm.memory import release_memory
 from galeworks.llm.tables import read
@@ -27,22 +31,21 @@ from galeworks.llm.tables import read
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How a text is cut before merging: contractions, letters, digits, signs and white space.
 PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A worker forgets the parts it has met when they take more characters than this.
-KNOWN_CHARACTERS = 4_000_000
-# Byte b is written as the letter with this number plus b; none of them is white space.
-FIRST_LETTER = 0x100
-
-_LETTERS = {b: FIRST_LETTER + b for b in range(256)}
-
+# A space after other white space, and a word with the white space before it.
+SPACES = regex.compile(r"\s ")
+SPACED = regex.compile(r"\s*\S+|\s+")
+# A worker forgets the pieces it has met when they take more characters than this.
+KNOWN_CHARACTERS = 6_000_000
+TEXTS_AT_ONCE = 200
 
 def as_letters(raw: bytes) -> str:
-    """One letter for each byte."""
-    return raw.decode("latin-1").translate(_LETTERS)
+    """One letter for each byte: the one with the byte's number, for 0 the one after them all."""
+    return raw.decode("latin-1").replace("\0", "\u0100")
 
 
 def as_bytes(letters: str) -> bytes:
     """The inverse of ``as_letters``."""
-    return bytes(ord(x) - FIRST_LETTER for x in letters)
+    return letters.replace("\u0100", "\0").encode("latin-1")
 
 
 def read_model(path: str | None = None) -> bytes:
@@ -78,36 +81,49 @@ def bpe_model(ranks: dict[bytes, int]) -> bytes:
     return model.SerializeToString()
 
 
+def pieces(text: str) -> list[str]:
+    """The text, cut where white space begins.
+
+    No part of the split pattern reaches over such a place, so pieces can be encoded on
+    their own. Most words recur with the same signs around them.
+    """
+    if SPACES.search(text):
+        return SPACED.findall(text)
+    first, *others = text.split(" ")
+    return [first, *[" " + x for x in others]]
+
+
 class Codec:
     """Encodes and decodes Arrow arrays with one model."""
 
     def __init__(self, model: bytes):
-        import regex
-        from sentencepiece import SentencePieceProcessor
-
         self.model = SentencePieceProcessor(model_proto=model)
         self.parts = regex.compile(PARTS)
         self.pieces = pa.array([as_bytes(self.model.id_to_piece(i)) for i in range(self.model.get_piece_size() - 1)], pa.binary())
         self.known: dict[str, bytes] = {}
         self.characters = 0
 
-    def _ids(self, text: str) -> bytes:
-        """The text's ids as little-endian 32-bit numbers."""
-        parts = self.parts.findall(text)
-        new = [x for x in set(parts) if x not in self.known]
-        for part, ids in zip(new, self.model.encode([as_letters(x.encode()) for x in new], num_threads=1)):
-            self.known[part] = np.array(ids, "<u4").tobytes()
-            self.characters += len(part)
-        out = b"".join(map(self.known.__getitem__, parts))
-        if self.characters > KNOWN_CHARACTERS:
-            self.known, self.characters = {}, 0
-        return out
+    def _learn(self, new: set[str]) -> None:
+        """Store the ids of pieces of text as little-endian 32-bit numbers."""
+        parts = {piece: self.parts.findall(piece) for piece in new}
+        letters = [as_letters(part.encode()) for own in parts.values() for part in own]
+        # One call for many parts: each call starts a thread.
+        ids = iter(self.model.encode(letters, num_threads=1))
+        for piece, own in parts.items():
+            self.known[piece] = array("I", chain.from_iterable(islice(ids, len(own)))).tobytes()
+        self.characters += sum(map(len, new))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text; null counts as empty."""
-        found = [self._ids(text or "") for text in texts.to_pylist()]
+        found = []
+        for start in range(0, len(texts), TEXTS_AT_ONCE):
+            cut = [pieces(text or "") for text in texts.slice(start, TEXTS_AT_ONCE).to_pylist()]
+            if self.characters > KNOWN_CHARACTERS:
+                self.known, self.characters = {}, 0
+            self._learn(set(chain.from_iterable(cut)) - self.known.keys())
+            found += [b"".join(map(self.known.__getitem__, own)) for own in cut]
         ends = np.cumsum([0, *map(len, found)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), "<i4")))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for; null counts as empty."""

@@ -14,6 +14,7 @@ import re
 import zlib
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -69,10 +70,11 @@ def test_ids_equal_another_library_and_decode_to_the_text(docs, tokenizer):
 def test_random_characters_are_encoded_alike(tokenizer):
     rng = random.Random(1)
     ranges = [(0, 0x80), (0x80, 0x250), (0x370, 0x530), (0x2000, 0x2100), (0x3040, 0x30FF), (0x1F600, 0x1F650)]
-    codec = byte_bpe.Codec(byte_bpe.read_model())
+    codec, texts = byte_bpe.Codec(byte_bpe.read_model()), []
     for _ in range(3000):
-        text = "".join(chr(rng.randrange(*rng.choice(ranges))) if rng.random() < 0.6 else rng.choice(" \n'") for _ in range(rng.randint(0, 40)))
-        assert list(memoryview(codec._ids(text)).cast("I")) == tokenizer.encode_ordinary(text)
+        text = "".join(chr(rng.randrange(*rng.choice(ranges))) if rng.random() < 0.6 else rng.choice("  \n'\x1c") for _ in range(rng.randint(0, 40)))
+        texts.append(text)
+    assert codec.encode(pa.array(texts)).to_pylist() == [tokenizer.encode_ordinary(text) for text in texts]
 
 
 def test_ranks_with_gaps_or_missing_bytes_are_refused():
