@@ -1,19 +1,19 @@
-"""Near-duplicate documents by shared rare shingles and banded alignment.
-
-A document is its sequence of five-word shingles, put in one order for the whole corpus
-with common shingles last. Two documents that are alike must share one of the first few, so
-these are the keys under which documents meet, and no alike pair is missed. Wording that
-many documents have in common comes last and brings few of them together. Documents are
-first compared with a few members of each key's bucket, which joins large groups cheaply;
-then every pair still apart in a bucket is compared. A bit map of each text's shingles rules
-out pairs that cannot be alike, and a banded alignment of the shingle sequences decides on
-the others. Linked documents form classes.
+"""Near-duplicate documents by Order MinHash and banded alignment.
+
+A document is its sequence of five-word shingles. Order MinHash draws, for each of
+several random orders, the few smallest occurrence-labelled shingles and keeps them in
+text order, so two documents agree on a sketch only if they share those shingles in the
+same order. Documents that agree on a sketch are first compared with a few members of that
+sketch's bucket, which joins large groups at little cost. Buckets that still mix groups, for
+instance through a passage that many documents have, are divided by further sketches, and in
+each part all documents still apart are compared. A bit map of each text's shingles rules out
+pairs that cannot be alike, and a banded alignment of the shingle sequences decides on the
+others. Linked documents form classes.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +26,13 @@ from galeworks.llm.tables import read, sent_if_small, written
 
 WORDS = 5
 SIMILARITY = 0.8
+# Sketches that bring documents together, and as many again that divide mixed buckets. Two
+# documents at the least similarity miss each other in all of either kind once in 5,000 times.
+SKETCHES = 12
+DRAWN = 3
 # How many members of a bucket all others are compared with, in each round before the last,
 # which compares all that are still apart.
 ROUNDS = (1, 8)
-# Common shingles are found in about this many texts, and at most so many are listed.
-SAMPLED = 10_000
-LISTED = 200_000
 # 64-bit words in a text's bit map of shingles.
 MAP_WORDS = 8
 
@@ -56,36 +57,25 @@ def shingles(words: np.ndarray, width: int = WORDS) -> np.ndarray:
     return out
 
 
-def labelled(items: np.ndarray) -> np.ndarray:
-    """The shingles with repeats told apart by their occurrence number."""
+def order_sketches(items: np.ndarray, sketches: int = 2 * SKETCHES, drawn: int = DRAWN) -> np.ndarray:
+    """One hash for each sketch: the ``drawn`` smallest labelled shingles in text order."""
     order = np.argsort(items, kind="stable")
     ranked = items[order]
     first = np.concatenate(([True], ranked[1:] != ranked[:-1]))
-    if first.all():
-        return items
-    places = np.arange(len(items))
-    occurrence = places - np.maximum.accumulate(np.where(first, places, 0))
-    out = items.copy()
-    out[order] = np.where(first, ranked, _mix(ranked + occurrence.astype(np.uint64)))
-    return out
-
-
-def rare_keys(items: np.ndarray, common: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, int]:
-    """The first shingles of a text in the corpus order, and how many of them lead.
-
-    ``common`` holds the common shingles, sorted, and ``places`` their places in the order,
-    after all others. If two texts are as similar as ``SIMILARITY``, one of the leading keys
-    of the shorter text is among the keys of the longer one.
-    """
-    items = labelled(items)
-    order = items >> np.uint64(1)
-    if len(common):
-        at = np.minimum(np.searchsorted(common, items), len(common) - 1)
-        order = np.where(common[at] == items, places[at] | np.uint64(1 << 63), order)
-    n = len(items)
-    # At least this many shingles are shared with a longer text, and with a shorter one.
-    longer, shorter = (math.ceil(share * n - 1e-6) for share in (2 * SIMILARITY / (1 + SIMILARITY), SIMILARITY))
-    return np.sort(order)[:n - shorter + 1].view(np.int64), n - longer + 1
+    if not first.all():
+        # Label repeats with their occurrence number, so every labelled shingle is distinct.
+        places = np.arange(len(items))
+        occurrence = places - np.maximum.accumulate(np.where(first, places, 0))
+        items = items.copy()
+        items[order] = _mix(ranked + occurrence.astype(np.uint64))
+    seeds = _mix(np.arange(1, sketches + 1, dtype=np.uint64) * _SPREAD)
+    orders = _mix(items[None, :] ^ seeds[:, None])
+    k = min(drawn, len(items))
+    picked = np.sort(np.argpartition(orders, k - 1, axis=1)[:, :k], axis=1)
+    out = seeds
+    for i in range(k):
+        out = _mix(out * np.uint64(3) + items[picked[:, i]])
+    return out.view(np.int64)
 
 
 def shingle_map(items: np.ndarray) -> np.ndarray:
@@ -172,53 +162,20 @@ def _arrays(column: pa.ListArray) -> Iterator[np.ndarray]:
         yield values[start:end]
 
 
-def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for words in _arrays(batch["words"]):
-            yield pa.RecordBatch.from_arrays([pa.array(labelled(shingles(words)).view(np.int64))], ["shingle"])
+        items = [shingles(w) for w in _arrays(batch["words"])]
+        keys = [order_sketches(x) if len(x) else np.empty(0, np.int64) for x in items]
+        yield pa.RecordBatch.from_arrays(
+            [batch["text_id"], batch["doc_id"], pa.array([k[:SKETCHES] for k in keys], pa.list_(pa.int64())),
+             pa.array([k[SKETCHES:] for k in keys], pa.list_(pa.int64())),
+             pa.array([len(x) for x in items], pa.int64()),
+             pa.array([shingle_map(x) for x in items], pa.list_(pa.int64()))],
+            ["text_id", "doc_id", "keys", "further", "size", "bits"])
+        # Workers live on after this stage; what they no longer need goes back.
         release_memory()
 
 
-def _common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles most texts of a sample share, sorted, and their places by frequency.
-
-    They only set the order of keys; any list gives the same classes.
-    """
-    one_in = max(1, docs.count() // SAMPLED)
-    sample = _hashed_words(docs).where(F.pmod("text_id", F.lit(one_in)) == 0).dropDuplicates(["text_id"])
-    found = (sample.select("words").mapInArrow(_listed, "shingle long").groupBy("shingle").agg(F.count("*").alias("texts"))
-             .where("texts > 2").orderBy(F.desc("texts"), "shingle").limit(LISTED).select("shingle").toArrow())
-    common = found["shingle"].to_numpy().view(np.uint64)
-    order = np.argsort(common)
-    return common[order], (len(common) - order).astype(np.uint64)
-
-
-def _keys(common: np.ndarray, places: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function of batches of hashed words that finds each text's keys, size and bit map."""
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            items = [shingles(w) for w in _arrays(batch["words"])]
-            found = [rare_keys(x, common, places) if len(x) else (np.empty(0, np.int64), 0) for x in items]
-            yield pa.RecordBatch.from_arrays(
-                [batch["text_id"], batch["doc_id"], pa.array([x for x, _ in found], pa.list_(pa.int64())),
-                 pa.array([n for _, n in found], pa.int64()), pa.array([len(x) for x in items], pa.int64()),
-                 pa.array([shingle_map(x) for x in items], pa.list_(pa.int64()))],
-                ["text_id", "doc_id", "keys", "leading", "size", "bits"])
-            # Workers live on after this stage; what they no longer need goes back.
-            release_memory()
-
-    return keys
-
-
-def _shared_keys(rows: DataFrame) -> DataFrame:
-    """``text_id``, ``key`` and whether the key leads, for keys that can bring texts together."""
-    keyed = (rows.select("text_id", "leading", F.posexplode("keys").alias("place", "key"))
-             .select("text_id", "key", (F.col("place") < F.col("leading")).alias("leads")))
-    shared = written(keyed.groupBy("key").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high"), F.max("leads").alias("leads"))
-                     .where("low <> high and leads").select("key"), "shared-keys")
-    return written(keyed.join(sent_if_small(shared, shared), "key", "left_semi").distinct(), "text-keys")
-
-
 def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         keep = [similarity(shingles(x), shingles(y)) >= SIMILARITY
@@ -234,19 +191,26 @@ def _grouped(table: DataFrame, groups: DataFrame | None) -> DataFrame:
     return table.join(groups.toDF("text_id", "group"), "text_id", "left").withColumn("group", F.coalesce("group", "text_id"))
 
 
-def _all_candidates(keyed: DataFrame, marks: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs ``a``, ``b`` of texts that share a key but no group yet and may be alike."""
-    keyed = _grouped(keyed, groups)
-    mixed = keyed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select("key")
-    own = F.struct("size", "text_id", "group", "bits")
-    held = written(keyed.join(mixed, "key", "left_semi").join(marks, "text_id").select("key", "leads", own.alias("own")), "mixed-keys")
-    # The shorter text meets the longer one under a leading key.
-    pairs = (held.where("leads").select("key", F.col("own").alias("short")).join(held.select("key", F.col("own").alias("long")), "key")
-             .where("short.group <> long.group")
-             .where("short.size < long.size or short.size = long.size and short.text_id < long.text_id")
-             .where(may_be_alike("short", "long")))
-    return pairs.select(F.least("short.text_id", "long.text_id").alias("a"),
-                        F.greatest("short.text_id", "long.text_id").alias("b")).distinct()
+def _mixed(keyed: DataFrame, key: str) -> DataFrame:
+    """The rows of ``keyed`` whose ``key`` has members of several groups."""
+    several = keyed.groupBy(key).agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select(key)
+    return keyed.join(several, key, "left_semi")
+
+
+def _all_candidates(keyed: DataFrame, marks: DataFrame, further: DataFrame, groups: DataFrame) -> DataFrame:
+    """All pairs ``a``, ``b`` of texts that share a part of a bucket but no group yet and may be alike.
+
+    A part holds the texts of a bucket that agree on a further sketch too. Texts that met
+    through a common passage alone rarely do.
+    """
+    held = _mixed(_grouped(keyed, groups), "key").join(further, "text_id")
+    parts = written(held.select("text_id", "group", F.explode("further").alias("sketch"), "key")
+                    .select("text_id", "group", F.xxhash64("key", "sketch").alias("part")), "bucket-parts")
+    own = F.struct("text_id", "group", "size", "bits")
+    held = written(_mixed(parts, "part").join(marks, "text_id").select("part", own.alias("own")), "mixed-parts")
+    pairs = (held.toDF("part", "one").join(held.toDF("part", "other"), "part")
+             .where("one.text_id < other.text_id and one.group <> other.group").where(may_be_alike("one", "other")))
+    return pairs.select(F.col("one.text_id").alias("a"), F.col("other.text_id").alias("b")).distinct()
 
 
 def _candidates(keyed: DataFrame, marks: DataFrame, groups: DataFrame | None, members: int, round_no: int) -> DataFrame:
@@ -300,12 +264,14 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     rows = written(_hashed_words(docs).mapInArrow(
-        _keys(*_common_shingles(docs)), "text_id long, doc_id long, keys array<long>, leading long, size long, bits array<long>"), "rare-keys")
-    keyed = _shared_keys(rows)
+        _sketch, "text_id long, doc_id long, keys array<long>, further array<long>, size long, bits array<long>"), "sketches")
+    keyed = rows.select("text_id", F.explode("keys").alias("key")).distinct()
     marks = rows.select("text_id", "size", "bits").dropDuplicates(["text_id"])
     links = groups = None
+    further = rows.select("text_id", "further").dropDuplicates(["text_id"])
     for round_no, members in enumerate((*ROUNDS, None)):
-        pairs = _candidates(keyed, marks, groups, members, round_no) if members else _all_candidates(keyed, marks, groups)
+        pairs = (_candidates(keyed, marks, groups, members, round_no) if members
+                 else _all_candidates(keyed, marks, further, groups))
         found = _verified(docs, rows, pairs)
         links = found if links is None else links.unionByName(found)
         groups = connected_components(links)
