@@ -7,17 +7,19 @@ claims, with outcomes, vulnerability, census, hazard and coverage columns.
 from __future__ import annotations
 
 import os
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from galeworks.functions.geoid import GULF_STATES
+from galeworks.functions.geoid import GULF_STATES, normalize_geoid
 from galeworks.operators import features as FE
 from galeworks.operators import registrants as R
 from galeworks.plans.claims import GULF_CLAIMS_CTE
 from galeworks.session import new_work_dir
 from galeworks.sources import schemas
-from galeworks.sources.readers import read_optional_table, read_table, table_path
+from galeworks.sources.readers import read_csv_directory, read_optional_table, read_table, table_path, typed_text
 from galeworks.sources.writers import write_csv, write_parquet
 
 # ---------------------------------------------------------------------------
@@ -235,12 +237,41 @@ def claims_outcome_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return FE.claim_outcomes(gulf_claims(spark, data_dir))
 
 
+# Names that vulnerability-index files give their tract key, the preferred one first.
+INDEX_KEYS = ["FIPS", "TRACTFIPS", "TRACT", "GEOID", "geoid", "TractFIPS"]
+
+
+def combined_index_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows of all vulnerability-index CSV files in ``folder`` under one 11-digit tract key.
+
+    Files are aligned by column name; ``source_file`` tells where a row comes from.
+    Unreadable files are left out with a warning that names them.
+    """
+    rows, unreadable = read_csv_directory(spark, folder, INDEX_KEYS)
+    if unreadable:
+        warnings.warn(f"{len(unreadable)} unreadable index files left out: {', '.join(unreadable[:20])}", stacklevel=2)
+    typed = typed_text(rows, T.StructType([T.StructField("source_file", T.StringType()), T.StructField("key_value", T.StringType()),
+                                           *schemas.SVI_TRACTS.fields]))
+    return typed.select("source_file", normalize_geoid(F.col("key_value")).alias("tract_geoid"), *schemas.SVI_TRACTS.names)
+
+
+def write_svi_tables(rows: DataFrame, out_dir: str) -> dict[str, str]:
+    """Write the Gulf states' index rows under an 11-digit tract key; return the paths.
+
+    ``combined`` has every source column, ``simple`` the key and the first 20 others.
+    """
+    paths = {name: os.path.join(out_dir, name) for name in ("combined", "simple")}
+    gulf = rows.where(F.col("ST_ABBR").isin(GULF_STATES))
+    write_parquet(gulf.withColumn("tract_geoid", normalize_geoid(F.col("FIPS"))), paths["combined"])
+    stored = rows.sparkSession.read.parquet(paths["combined"])
+    write_parquet(stored.select("tract_geoid", *[c for c in stored.columns if c != "tract_geoid"][:20]), paths["simple"])
+    return paths
+
+
 def svi_simple_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gulf-state index rows under a normalized 11-digit tract key, then 20 source columns."""
-    from galeworks.functions.geoid import normalize_geoid
-    svi = read_table(spark, data_dir, "svi_tracts").where(F.col("ST_ABBR").isin(GULF_STATES))
-    others = [c for c in svi.columns if c != "tract_geoid"][:20]
-    return svi.select(normalize_geoid(F.col("FIPS")).alias("tract_geoid"), *others)
+    """Store the Gulf states' index rows, whole and simple; return the simple table read back."""
+    paths = write_svi_tables(read_table(spark, data_dir, "svi_tracts"), new_work_dir(spark, "svi"))
+    return spark.read.parquet(paths["simple"])
 
 
 def declared_tract_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

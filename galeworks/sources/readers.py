@@ -9,6 +9,9 @@ data is read, and a missing one raises ``ValueError`` naming it.
 from __future__ import annotations
 
 import os
+import re
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,8 +88,13 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
 
     Unparseable numbers become NULL instead of failing the job.
     """
-    raw = spark.read.csv(path, header=True, escape='"', inferSchema=False)
+    raw = spark.read.csv(path, header=True, multiLine=True, escape='"', inferSchema=False)
     require_columns(raw.columns, required or [], path)
+    return typed_text(raw, schema)
+
+
+def typed_text(raw: DataFrame, schema: T.StructType) -> DataFrame:
+    """Text columns cast to the types of ``schema`` by name; absent ones become typed nulls."""
     cols = []
     for field in schema.fields:
         if field.name in raw.columns:
@@ -103,28 +111,49 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType,
     return raw.select(*cols)
 
 
-def read_csv_directory(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read several CSV files whose headers may differ, aligned by column name.
+def _header_lines(spark: SparkSession, folder: str) -> tuple[dict[str, str], list[str]]:
+    """The first line of each CSV file below ``folder``, by path, and the files without one.
 
-    Each distinct header is scanned separately (one scan over mixed headers would
-    swap columns by position); every value stays a string and ``source_file``
-    records the file. Columns absent from a file are null.
+    Damaged files have none, and files of no bytes count as absent. Only paths and first lines reach the driver.
     """
+    listed = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+              .option("pathGlobFilter", "*.csv*").load(folder).select("path"))
+    paths = sorted(r["path"] for r in listed.collect())
     if not paths:
-        raise ValueError("no CSV files to read")
-    heads = (spark.read.text(paths).select(F.input_file_name().alias("f"), "value")
-             .groupBy("f").agg(F.first("value").alias("header")))
-    # Only file names and header lines reach the driver: one short row per file.
+        raise ValueError(f"no CSV files in {folder}")
+    # Lines keep their order inside a file's first block, which one task reads.
+    lines = (spark.read.option("ignoreCorruptFiles", True).text(paths)
+             .select("value", "_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id().alias("at"))
+             .where("file_block_start = 0").groupBy("file_path").agg(F.min_by("value", "at").alias("header")))
+    heads = {_plain_path(r["file_path"]): r["header"] for r in lines.collect() if r["header"]}
+    return heads, [p for p in paths if _plain_path(p) not in heads]
+
+
+def _plain_path(path: str) -> str:
+    """A file's path in one spelling: local files are named with one slash or with three."""
+    return re.sub("^file:/+", "file:/", unquote(path))
+
+
+def read_csv_directory(spark: SparkSession, folder: str, keys: list[str]) -> tuple[DataFrame, list[str]]:
+    """All rows of the CSV files below ``folder``, aligned by column name, and the unreadable files.
+
+    Headers may name other columns or the same ones in another order; files with one header
+    are read together, and columns that a file lacks are null. Every value stays text.
+    Quoted values may hold line breaks, so a file is read by one task. Added columns:
+    ``source_file``, and ``key_value``, the value of the first of ``keys`` that the file has.
+    Raises ``ValueError`` if there is no file, none can be read, or one has no key column.
+    """
+    heads, unreadable = _header_lines(spark, folder)
+    if not heads:
+        raise ValueError(f"none of the {len(unreadable)} CSV files in {folder} can be read")
     by_header: dict[str, list[str]] = {}
-    for row in heads.collect():
-        by_header.setdefault(row["header"], []).append(row["f"])
-    frames = []
+    for path, header in heads.items():
+        by_header.setdefault(header, []).append(path)
+    parts = []
     for files in by_header.values():
-        part = (spark.read.option("header", True).option("escape", '"')
-                .option("ignoreCorruptFiles", True).csv(files)
-                .withColumn("source_file", F.input_file_name()))
-        frames.append(part)
-    out = frames[0]
-    for part in frames[1:]:
-        out = out.unionByName(part, allowMissingColumns=True)
-    return out
+        rows = spark.read.csv(files, header=True, multiLine=True, escape='"', inferSchema=False)
+        key = next((k for k in keys if k in rows.columns), None)
+        if key is None:
+            raise ValueError(f"{files[0]} has none of the key columns {', '.join(keys)}")
+        parts.append(rows.select("*", F.col("_metadata.file_path").alias("source_file"), F.col(key).alias("key_value")))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts), unreadable
