@@ -35,7 +35,7 @@ PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 SPACES = regex.compile(r"\s ")
 SPACED = regex.compile(r"\s*\S+|\s+")
 # A worker forgets the pieces it has met when they take more characters than this.
-KNOWN_CHARACTERS = 6_000_000
+KNOWN_CHARACTERS = 12_000_000
 TEXTS_AT_ONCE = 200
 
 def as_letters(raw: bytes) -> str:
