@@ -32,7 +32,7 @@ SKETCHES = 12
 DRAWN = 3
 # How many members of a bucket all others are compared with, in each round before the last,
 # which compares all that are still apart.
-ROUNDS = (1, 8)
+ROUNDS = (1, 8, 8)
 # 64-bit words in a text's bit map of shingles.
 MAP_WORDS = 8
 
