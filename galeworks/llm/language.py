@@ -103,7 +103,7 @@ def fit_bits(x: np.ndarray, labels: np.ndarray, languages: list[str], steps: int
 def fit_languages(labelled: DataFrame, rows: int = ROWS_PER_LANGUAGE) -> LanguageModel:
     """Fit on about ``rows`` rows of each language of ``labelled`` (``doc_id``, ``text``, ``lang``).
 
-    The rows are drawn by a hash of their text and read whole. Rows without a language or
+    The rows are drawn by a hash of their text and read whole, copies once. Rows without a language or
     a letter are left out; without any row left, every text is of unknown language.
     """
     def shares(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,7 +116,7 @@ def fit_languages(labelled: DataFrame, rows: int = ROWS_PER_LANGUAGE) -> Languag
         return LanguageModel([], *[np.zeros((0, 0))] * 4)
     parts = 1_000_000
     chance = F.coalesce(*[F.when(F.col("lang") == lang, F.lit(int(parts * min(1.0, rows / n)) + 1)) for lang, n in sizes.items()])
-    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(parts)) < chance)
+    sample = usable.where(F.pmod(F.xxhash64("text"), F.lit(parts)) < chance).dropDuplicates(["lang", "text"])
     table = sample.mapInPandas(shares, "lang string, x array<float>").toArrow().to_pandas()
     # The rows arrive in no fixed order; sorted, the same rows give the same model.
     table["key"] = [v.tobytes() for v in table["x"]]

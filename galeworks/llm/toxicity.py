@@ -8,6 +8,7 @@ group rather than another then cannot make a text toxic.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -86,11 +87,18 @@ def fit_weights(x: np.ndarray, y: np.ndarray, changes: np.ndarray, penalty: floa
     return w[:-1].astype(float), float(w[-1])
 
 
+def drawn_by_id(table: DataFrame, rows: int) -> DataFrame:
+    """About ``rows`` rows of ``table``, or all if it has fewer, by a hash of their ``doc_id``."""
+    parts = 1_000_000
+    share = min(1.0, rows / max(1, table.count()))
+    return table.where(F.pmod(F.xxhash64("doc_id"), F.lit(parts)) < math.ceil(parts * share))
+
+
 def fit_toxicity(labelled: DataFrame, rows: int = TRAINING_ROWS, kept: int = FEATURES,
                  penalty: float = SWAP_PENALTY) -> ToxicityModel:
-    """Fit on at most ``rows`` rows of ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1).
+    """Fit on about ``rows`` rows of ``labelled`` (``doc_id``, ``text``, ``toxic`` 0 or 1).
 
-    The rows are drawn by a hash of their id. The ``kept`` features that tell the classes
+    The rows are drawn by a hash of their id, equal ones once. The ``kept`` features that tell the classes
     apart best stay in the model, out of those found in ``LEAST_ROWS`` rows or more.
     Without any labelled row every text scores one half.
     """
@@ -99,9 +107,9 @@ def fit_toxicity(labelled: DataFrame, rows: int = TRAINING_ROWS, kept: int = FEA
             yield pd.DataFrame({"toxic": batch["toxic"], "features": [sorted(features(t)) for t in batch["text"]],
                                 "other": [sorted(features(t)) if (t := swapped(text)) else None for text in batch["text"]]})
 
-    drawn = (labelled.where("toxic in (0, 1)")
+    drawn = (drawn_by_id(labelled.where("toxic in (0, 1)"), rows)
              .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("int").alias("toxic"))
-             .orderBy(F.xxhash64("doc_id"), "text").limit(rows))
+             .dropDuplicates())
     sample = written(drawn.repartition(32, "doc_id").mapInPandas(found, "toxic int, features array<string>, other array<string>"),
                      "toxicity-sample")
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
@@ -151,9 +159,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5 == 0
     labels = (read(spark, data_dir, "labels").where(~held_out).where("toxic in (0, 1)")
-              .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS))
-    # The drawn labels are bounded, so sending them to all tasks is safe.
-    model = fit_toxicity(docs.join(F.broadcast(labels), "doc_id"))
+              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    # About TRAINING_ROWS labels are drawn, so sending them to all tasks is safe.
+    model = fit_toxicity(docs.join(F.broadcast(drawn_by_id(labels, TRAINING_ROWS)), "doc_id"))
     return (score_toxicity(docs, model)
             .select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")))
