@@ -46,19 +46,20 @@ def land_in_batches(spark: SparkSession, source: DataFrame, root: str,
                     batch_rows: int = BATCH_ROWS, stop_after: int | None = None) -> DataFrame:
     """Append ``source`` to the raw table at ``root`` in batches, resuming where a run stopped.
 
-    Batches are fixed slices of a seeded-hash order of the rows, so every run
-    cuts the same batches whatever the source's partitioning. All missing batches
-    are written to a fresh scratch folder in one pass over the source, then
-    renamed into place one by one; a batch whose final folder exists is committed
-    and skipped. ``stop_after`` limits how many a run adds (to stop it on purpose).
+    Each run deals only the rows that no committed batch holds, counting repeats, so a
+    source that grows between runs is landed whole. Its batches are slices of a
+    seeded-hash order, written to a fresh scratch folder in one pass and then renamed
+    into place one by one; a batch counts from the moment its final folder exists.
+    ``stop_after`` limits how many batches a run adds (to stop it on purpose).
     """
     src = source.select(*COLUMNS)
-    batches = math.ceil(src.count() / batch_rows)
     done = committed_batches(spark, root)
-    pending = [b for b in range(batches) if b not in done][:stop_after]
+    left = src.exceptAll(read_landed(spark, root)) if done else src
+    first = max(done, default=-1) + 1
+    pending = list(range(first, first + math.ceil(left.count() / batch_rows)))[:stop_after]
     if pending:
-        ranked = hash_ranks(src, COLUMNS, BATCH_SEED, "__pos").withColumn(
-            "batch", F.floor(F.col("__pos") / batch_rows).cast("long"))
+        ranked = hash_ranks(left, COLUMNS, BATCH_SEED, "__pos").withColumn(
+            "batch", F.floor(F.col("__pos") / batch_rows).cast("long") + first)
         scratch = f"{root}/_scratch/{uuid.uuid4().hex}"
         # A batch is one task's work, so it becomes one file.
         (ranked.where(F.col("batch").isin(pending)).select("batch", *COLUMNS).repartition("batch")
