@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, duck
 from galeworks.models import regressors as R
-from galeworks.operators.knn import knn_predict
+from galeworks.operators.knn import block_neighbours, knn_predict
 from galeworks.operators.quantiles import exact_medians
 from galeworks.operators.ranking import hash_ranks
 from galeworks.plans import models as M
@@ -98,6 +98,15 @@ def test_knn_matches_brute_force(spark, weights, p):
     assert [got[i] for i in range(len(xt))] == pytest.approx(list(want), rel=1e-9, abs=1e-12)
 
 
+def test_knn_spreads_pairs_of_blocks_over_tasks(spark):
+    x = np.random.default_rng(3).normal(size=(400, 3))
+    train = spark.createDataFrame([(v.tolist(), float(i)) for i, v in enumerate(x)], "x array<double>, y double")
+    test = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "__tid long, x array<double>")
+    found = block_neighbours(train, test, 3, 2, block_rows=50)
+    assert found.rdd.getNumPartitions() == 64
+    assert found.count() == 400 * 8 * 3
+
+
 @pytest.mark.parametrize("family", ["decision_tree", "random_forest", "bagging"])
 def test_tree_models_keep_range_and_ignore_layout(spark, small_dir, family):
     tr, te = M.prepared_split(spark, small_dir)
