@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 
 from galeworks.llm import (contamination, language, line_dedup, near_duplicates, packing, quality, sharding, toxicity)
+from galeworks.llm.components import connected_components
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars int, row string, key string, place int"
 
@@ -113,6 +114,12 @@ def test_banded_alignment_is_the_longest_common_subsequence():
     assert near_duplicates.shared_in_order(long, long[30:] + [-1] * 30, 100) == 4970
 
 
+def test_components_are_joined_without_broadcasts(spark):
+    found = connected_components(spark.createDataFrame([(1, 2), (2, 3), (7, 5), (9, 9)], "a long, b long"))
+    assert {tuple(r) for r in found.collect()} == {(1, 1), (2, 1), (3, 1), (5, 5), (7, 5)}
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lines_keep_one_of_each_group(spark):
     rng = random.Random(9)
     line = " ".join(words(rng, 40))
