@@ -12,9 +12,8 @@ from __future__ import annotations
 import base64
 import functools
 import os
-from array import array
 from collections.abc import Callable
-from itertools import chain, islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +30,12 @@ from galeworks.llm.tables import read
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 # How a text is cut before merging: contractions, letters, digits, signs and white space.
 PARTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# A space after other white space, and a word with the white space before it.
-SPACES = regex.compile(r"\s ")
+# White space before a space (a few signs more do no harm), and a word with the white space before it.
+SPACES = r"[\s\x0B\x1C-\x1F\x85\p{Z}] "
 SPACED = regex.compile(r"\s*\S+|\s+")
 # A worker forgets the pieces it has met when they take more characters than this.
 KNOWN_CHARACTERS = 12_000_000
-TEXTS_AT_ONCE = 200
+TEXTS_AT_ONCE = 2_000
 
 def as_letters(raw: bytes) -> str:
     """One letter for each byte: the one with the byte's number, for 0 the one after them all."""
@@ -81,16 +80,25 @@ def bpe_model(ranks: dict[bytes, int]) -> bytes:
     return model.SerializeToString()
 
 
-def pieces(text: str) -> list[str]:
-    """The text, cut where white space begins.
+def pieces(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The texts, cut where white space begins: different pieces, the place of each text's pieces
+    among them, and where each text's pieces end.
 
     No part of the split pattern reaches over such a place, so pieces can be encoded on
     their own. Most words recur with the same signs around them.
     """
-    if SPACES.search(text):
-        return SPACED.findall(text)
-    first, *others = text.split(" ")
-    return [first, *[" " + x for x in others]]
+    if pc.any(pc.match_substring_regex(texts, SPACES)).as_py():
+        cut = pa.array([SPACED.findall(text) for text in texts.to_pylist()], pa.list_(pa.string()))
+        found = cut.flatten().dictionary_encode()
+        return found.dictionary.to_pylist(), found.indices.to_numpy(), cut.offsets.to_numpy()[1:]
+    cut = pc.split_pattern(texts, " ")
+    found, offsets = cut.flatten().dictionary_encode(), cut.offsets.to_numpy()
+    words, places = found.dictionary.to_pylist(), found.indices.to_numpy().copy()
+    # All but a text's first word have a space before them.
+    starts = offsets[:-1]
+    firsts, own = np.unique(places[starts], return_inverse=True)
+    places[starts] = len(words) + own
+    return [" " + word for word in words] + [words[i] for i in firsts], places, offsets[1:]
 
 
 class Codec:
@@ -103,27 +111,34 @@ class Codec:
         self.known: dict[str, bytes] = {}
         self.characters = 0
 
-    def _learn(self, new: set[str]) -> None:
+    def _learn(self, new: list[str]) -> None:
         """Store the ids of pieces of text as little-endian 32-bit numbers."""
-        parts = {piece: self.parts.findall(piece) for piece in new}
-        letters = [as_letters(part.encode()) for own in parts.values() for part in own]
+        parts = list(map(self.parts.findall, new))
+        letters = [part if part.isascii() and "\0" not in part else as_letters(part.encode())
+                   for part in chain.from_iterable(parts)]
         # One call for many parts: each call starts a thread.
-        ids = iter(self.model.encode(letters, num_threads=1))
-        for piece, own in parts.items():
-            self.known[piece] = array("I", chain.from_iterable(islice(ids, len(own)))).tobytes()
+        ids = self.model.encode(letters, num_threads=1)
+        ends = np.cumsum([0, *map(len, ids)])[np.cumsum([0, *map(len, parts)])] * 4
+        stored = np.fromiter(chain.from_iterable(ids), "<u4").tobytes()
+        ends = ends.tolist()
+        self.known.update(zip(new, [stored[start:end] for start, end in zip(ends, ends[1:])]))
         self.characters += sum(map(len, new))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """A list of ids for each text; null counts as empty."""
-        found = []
+        lengths, values = [np.zeros(1, np.int64)], []
         for start in range(0, len(texts), TEXTS_AT_ONCE):
-            cut = [pieces(text or "") for text in texts.slice(start, TEXTS_AT_ONCE).to_pylist()]
+            cut, places, ends = pieces(pc.fill_null(texts.slice(start, TEXTS_AT_ONCE), ""))
             if self.characters > KNOWN_CHARACTERS:
                 self.known, self.characters = {}, 0
-            self._learn(set(chain.from_iterable(cut)) - self.known.keys())
-            found += [b"".join(map(self.known.__getitem__, own)) for own in cut]
-        ends = np.cumsum([0, *map(len, found)]) // 4
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+            self._learn([piece for piece in cut if piece not in self.known])
+            found = list(map(self.known.__getitem__, cut))
+            sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+            ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+            values.append(ids.take(pa.array(places)).flatten())
+            lengths.append(np.diff(np.concatenate([[0], np.cumsum(sizes[places])])[ends], prepend=0))
+        ends = np.cumsum(np.concatenate(lengths))
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.concat_arrays([pa.array([], pa.int32()), *values]))
 
     def decode(self, ids: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for; null counts as empty."""

@@ -77,6 +77,14 @@ def test_random_characters_are_encoded_alike(tokenizer):
     assert codec.encode(pa.array(texts)).to_pylist() == [tokenizer.encode_ordinary(text) for text in texts]
 
 
+@pytest.mark.parametrize("texts", [["a b a", "b a b b", "", " a"], ["a  b a", "\u3000 b", "", "a b"]])
+def test_each_piece_of_text_is_listed_once(texts):
+    found, places, ends = byte_bpe.pieces(pa.array(texts))
+    starts = [0, *ends[:-1]]
+    assert ["".join(found[i] for i in places[start:end]) for start, end in zip(starts, ends)] == texts
+    assert len(found) <= 6 and len(set(found)) == len(found)
+
+
 def test_ranks_with_gaps_or_missing_bytes_are_refused():
     single = {bytes([b]): b for b in range(256)}
     assert byte_bpe.bpe_model(single)
