@@ -120,6 +120,13 @@ def test_components_are_joined_without_broadcasts(spark):
     assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_keys_of_several_groups_are_found_in_one_shuffle(spark):
+    keyed = spark.createDataFrame([(1, 5, 5), (1, 6, 7), (2, 5, 5), (2, 8, 5), (3, 9, 9)], "key long, line_id long, group long")
+    found = line_dedup._mixed(keyed, "key")
+    assert {(r["key"], r["line_id"], r["low"]) for r in found.collect()} == {(1, 5, 5), (1, 6, 5)}
+    assert found._jdf.queryExecution().sparkPlan().toString().count("Scan") == 1
+
+
 def test_lines_keep_one_of_each_group(spark):
     rng = random.Random(9)
     line = " ".join(words(rng, 40))
