@@ -3,12 +3,13 @@
 A document is its sequence of five-word shingles. Order MinHash draws, for each of
 several random orders, the few smallest occurrence-labelled shingles and keeps them in
 text order, so two documents agree on a sketch only if they share those shingles in the
-same order. Documents that agree on a sketch are first compared with a few members of that
+same order. Documents that agree on a sketch are first compared with one member of that
 sketch's bucket, which joins large groups at little cost. Buckets that still mix groups, for
-instance through a passage that many documents have, are divided by further sketches, and in
-each part all documents still apart are compared. A bit map of each text's shingles rules out
-pairs that cannot be alike, and a banded alignment of the shingle sequences decides on the
-others. Linked documents form classes.
+instance through a passage that many documents have, are searched for the rest: two alike
+documents of different groups always share one of their rarest shingles, and all documents
+that do are compared, unless a comparison with one of them has joined them already. A bit map of each text's shingles rules out pairs that cannot be alike,
+and a banded alignment of the shingle sequences decides on the others. Linked documents form
+classes.
 """
 
 from __future__ import annotations
@@ -26,13 +27,9 @@ from galeworks.llm.tables import read, sent_if_small, written
 
 WORDS = 5
 SIMILARITY = 0.8
-# Sketches that bring documents together, and as many again that divide mixed buckets. Two
-# documents at the least similarity miss each other in all of either kind once in 5,000 times.
+# Two documents at the least similarity miss each other in all sketches once in 5,000 times.
 SKETCHES = 12
 DRAWN = 3
-# How many members of a bucket all others are compared with, in each round before the last,
-# which compares all that are still apart.
-ROUNDS = (1, 8, 8)
 # 64-bit words in a text's bit map of shingles.
 MAP_WORDS = 8
 
@@ -57,17 +54,23 @@ def shingles(words: np.ndarray, width: int = WORDS) -> np.ndarray:
     return out
 
 
-def order_sketches(items: np.ndarray, sketches: int = 2 * SKETCHES, drawn: int = DRAWN) -> np.ndarray:
-    """One hash for each sketch: the ``drawn`` smallest labelled shingles in text order."""
+def labelled(items: np.ndarray) -> np.ndarray:
+    """The shingles with repeats told apart by their occurrence number, so that all are distinct."""
     order = np.argsort(items, kind="stable")
     ranked = items[order]
     first = np.concatenate(([True], ranked[1:] != ranked[:-1]))
-    if not first.all():
-        # Label repeats with their occurrence number, so every labelled shingle is distinct.
-        places = np.arange(len(items))
-        occurrence = places - np.maximum.accumulate(np.where(first, places, 0))
-        items = items.copy()
-        items[order] = _mix(ranked + occurrence.astype(np.uint64))
+    if first.all():
+        return items
+    places = np.arange(len(items))
+    occurrence = places - np.maximum.accumulate(np.where(first, places, 0))
+    out = items.copy()
+    out[order] = np.where(first, ranked, _mix(ranked + occurrence.astype(np.uint64)))
+    return out
+
+
+def order_sketches(items: np.ndarray, sketches: int = SKETCHES, drawn: int = DRAWN) -> np.ndarray:
+    """One hash for each sketch: the ``drawn`` smallest labelled shingles in text order."""
+    items = labelled(items)
     seeds = _mix(np.arange(1, sketches + 1, dtype=np.uint64) * _SPREAD)
     orders = _mix(items[None, :] ^ seeds[:, None])
     k = min(drawn, len(items))
@@ -163,16 +166,28 @@ def _arrays(column: pa.ListArray) -> Iterator[np.ndarray]:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = [order_sketches(shingles(w)) if len(w) else np.empty(0, np.int64) for w in _arrays(batch["words"])]
+        yield pa.RecordBatch.from_arrays([batch["text_id"], batch["doc_id"], pa.array(keys, pa.list_(pa.int64()))],
+                                         ["text_id", "doc_id", "keys"])
+        # Workers live on after this stage; what they no longer need goes back.
+        release_memory()
+
+
+def _mapped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         items = [shingles(w) for w in _arrays(batch["words"])]
-        keys = [order_sketches(x) if len(x) else np.empty(0, np.int64) for x in items]
         yield pa.RecordBatch.from_arrays(
-            [batch["text_id"], batch["doc_id"], pa.array([k[:SKETCHES] for k in keys], pa.list_(pa.int64())),
-             pa.array([k[SKETCHES:] for k in keys], pa.list_(pa.int64())),
-             pa.array([len(x) for x in items], pa.int64()),
-             pa.array([shingle_map(x) for x in items], pa.list_(pa.int64()))],
-            ["text_id", "doc_id", "keys", "further", "size", "bits"])
-        # Workers live on after this stage; what they no longer need goes back.
+            [batch["text_id"], batch["words"], pa.array([len(x) for x in items], pa.int64()),
+             pa.array([shingle_map(x) for x in items], pa.list_(pa.int64()))], ["text_id", "words", "size", "bits"])
+        release_memory()
+
+
+def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        items = [labelled(shingles(w)).view(np.int64) for w in _arrays(batch["words"])]
+        yield pa.RecordBatch.from_arrays([batch["text_id"], batch["group"], pa.array(items, pa.list_(pa.int64()))],
+                                         ["text_id", "group", "items"])
         release_memory()
 
 
@@ -184,71 +199,80 @@ def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         release_memory()
 
 
-def _grouped(table: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """``table`` with the group of each text; a text without links is its own."""
-    if groups is None:
-        return table.withColumn("group", F.col("text_id"))
-    return table.join(groups.toDF("text_id", "group"), "text_id", "left").withColumn("group", F.coalesce("group", "text_id"))
-
-
 def _mixed(keyed: DataFrame, key: str) -> DataFrame:
     """The rows of ``keyed`` whose ``key`` has members of several groups."""
     several = keyed.groupBy(key).agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low <> high").select(key)
     return keyed.join(several, key, "left_semi")
 
 
-def _all_candidates(keyed: DataFrame, marks: DataFrame, further: DataFrame, groups: DataFrame) -> DataFrame:
-    """All pairs ``a``, ``b`` of texts that share a part of a bucket but no group yet and may be alike.
+def _shared_buckets(rows: DataFrame) -> DataFrame:
+    """``key``, ``text_id`` and the smallest text_id, ``low``, of buckets with several texts."""
+    keyed = rows.select("text_id", F.explode("keys").alias("key"))
+    several = keyed.groupBy("key").agg(F.min("text_id").alias("low"), F.max("text_id").alias("high")).where("low <> high")
+    return written(keyed.join(several.select("key", "low"), "key").distinct(), "shared-buckets")
+
+
+def _texts(docs: DataFrame, rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Words, number of shingles and their bit map for each text of ``wanted``."""
+    # One document stands for all copies of its text.
+    chosen = written(rows.groupBy("text_id").agg(F.min("doc_id").alias("first_id")).join(wanted, "text_id"), "chosen")
+    words = (_hashed_words(docs).join(sent_if_small(chosen, chosen), "text_id")
+             .where(F.col("doc_id").eqNullSafe(F.col("first_id")))
+             .select("text_id", "words").dropDuplicates(["text_id"]))
+    return written(words.mapInArrow(_mapped, "text_id long, words array<long>, size long, bits array<long>"), "shared-texts")
+
 
-    A part holds the texts of a bucket that agree on a further sketch too. Texts that met
-    through a common passage alone rarely do.
+def rare_shingles(listed: DataFrame) -> DataFrame:
+    """Keys that any two alike texts of different groups share: ``key``, ``rest``, ``text_id`` and ``group``.
+
+    ``listed`` has ``text_id``, ``group`` and the labelled shingles, ``items``. Shingles of a
+    single group come first, then rarer ones. Alike texts have so many shingles in common that
+    in this order one of them is among the first ones of both. A text with enough shingles
+    that no other group has gets no keys. ``rest`` counts the text's shingles from the key on:
+    if the key is the first one that two texts share, they have no more than that in common.
     """
-    held = _mixed(_grouped(keyed, groups), "key").join(further, "text_id")
-    parts = written(held.select("text_id", "group", F.explode("further").alias("sketch"), "key")
-                    .select("text_id", "group", F.xxhash64("key", "sketch").alias("part")), "bucket-parts")
-    own = F.struct("text_id", "group", "size", "bits")
-    held = written(_mixed(parts, "part").join(marks, "text_id").select("part", own.alias("own")), "mixed-parts")
-    pairs = (held.toDF("part", "one").join(held.toDF("part", "other"), "part")
-             .where("one.text_id < other.text_id and one.group <> other.group").where(may_be_alike("one", "other")))
-    return pairs.select(F.col("one.text_id").alias("a"), F.col("other.text_id").alias("b")).distinct()
+    size = F.size("items")
+    first = (size - F.ceil(SIMILARITY * size - 1e-6) + 1).cast("int")
+    single = listed.select("text_id", "group", size.alias("size"), first.alias("first"), F.explode("items").alias("key"))
+    several = (single.groupBy("key").agg(F.count("*").alias("texts"), F.min("group").alias("low"), F.max("group").alias("high"))
+               .where("low <> high").select("key", "texts"))
+    found = (single.join(several, "key").groupBy("text_id", "group", "size", "first")
+             .agg(F.sort_array(F.collect_list(F.struct("texts", "key"))).alias("found")))
+    left = F.col("first") - F.col("size") + F.size("found")
+    return (found.where(left > 0).select("text_id", "group", F.size("found").alias("several"), F.posexplode(F.slice("found", F.lit(1), left)).alias("at", "own"))
+            .select("own.key", (F.col("several") - F.col("at")).alias("rest"), "text_id", "group"))
+
 
+def _grouped(table: DataFrame, links: DataFrame) -> DataFrame:
+    """``table`` with the group of each text by ``links``; a text without links is its own."""
+    groups = connected_components(links).toDF("text_id", "group")
+    return table.join(groups, "text_id", "left").withColumn("group", F.coalesce("group", "text_id"))
 
-def _candidates(keyed: DataFrame, marks: DataFrame, groups: DataFrame | None, members: int, round_no: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of texts that share a bucket but no group yet and may be alike.
 
-    A single member is the one with the smallest id, so that a text's buckets mostly agree
-    on it and large groups stay cheap. Several are drawn in orders that all buckets share.
+def _keyed_by_rare_shingles(shared: DataFrame, texts: DataFrame, links: DataFrame) -> DataFrame:
+    """``rare_shingles`` of the texts in buckets that mix groups, with their sizes and bit maps."""
+    apart = _mixed(_grouped(shared.select("key", "text_id"), links), "key").select("text_id", "group").distinct()
+    listed = written(texts.select("text_id", "words").join(apart, "text_id")
+                     .mapInArrow(_listed, "text_id long, group long, items array<long>"), "listed-shingles")
+    return written(_mixed(rare_shingles(listed), "key").join(texts.drop("words"), "text_id"), "rare-shingles")
+
+
+def _met(ones: DataFrame, others: DataFrame) -> DataFrame:
+    """Texts ``one`` and ``other`` with a common ``key`` that are in different groups and may be alike.
+
+    Alike texts are found at least by the first key that they share.
     """
-    keyed, marks = _grouped(keyed, groups), _grouped(marks, groups)
-    salts = [F.xxhash64(F.lit(round_no), F.lit(i)) if members > 1 else F.lit(0).cast("long") for i in range(members)]
-    firsts = [f"first_{i}" for i in range(members)]
-    buckets = (keyed.groupBy("key")
-               .agg((F.min("group") != F.max("group")).alias("mixed"),
-                    *[F.min(F.col("text_id").bitwiseXOR(salt)).alias(first) for first, salt in zip(firsts, salts)])
-               .where("mixed")
-               .select("key", F.array_distinct(F.array(*[F.col(first).bitwiseXOR(salt) for first, salt in zip(firsts, salts)]))
-                       .alias("others")))
-    marks = marks.select("text_id", F.struct("text_id", "group", "size", "bits").alias("own"))
-    # At most ``members`` texts a bucket; they carry their bit maps to the rest of it.
-    others = (buckets.select("key", F.explode("others").alias("text_id")).join(marks, "text_id")
-              .groupBy("key").agg(F.collect_list("own").alias("others")))
-    held = keyed.join(buckets, "key", "left_semi").select("key", "text_id").join(marks, "text_id")
-    pairs = (held.join(others, "key").select("own", F.explode("others").alias("other"))
-             .where("own.group <> other.group").where(may_be_alike("own", "other")))
-    return pairs.select(F.least("own.text_id", "other.text_id").alias("a"),
-                        F.greatest("own.text_id", "other.text_id").alias("b")).distinct()
-
-
-def _verified(docs: DataFrame, rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose texts are alike by alignment."""
-    pairs = written(pairs, "candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("text_id")).distinct()
-    # One document stands for all copies of its text.
-    chosen = written(rows.groupBy("text_id").agg(F.min("doc_id").alias("first_id")).join(wanted, "text_id"), "chosen")
-    words = written(_hashed_words(docs).join(sent_if_small(chosen, chosen), "text_id")
-                    .where(F.col("doc_id").eqNullSafe(F.col("first_id")))
-                    .select("text_id", "words").dropDuplicates(["text_id"]), "candidate-words")
-    return written(pairs.join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
+    enough = F.least("one.rest", "other.rest") * (1 + SIMILARITY) >= SIMILARITY * (F.col("one.size") + F.col("other.size")) - 1e-6
+    return (ones.toDF("key", "one").join(others.toDF("key", "other"), "key")
+            .where("one.group <> other.group").where(enough).where(may_be_alike("one", "other")))
+
+
+def _links(met: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of the texts ``one`` and ``other`` that are alike by alignment."""
+    ids = F.col("one.text_id"), F.col("other.text_id")
+    pairs = met.select(F.least(*ids).alias("a"), F.greatest(*ids).alias("b")).distinct()
+    words = texts.select("text_id", "words")
+    return written(written(pairs, "candidates").join(words.toDF("a", "words_a"), "a").join(words.toDF("b", "words_b"), "b")
                    .mapInArrow(_alike, "a long, b long"), "links")
 
 
@@ -263,18 +287,24 @@ def duplicate_classes(docs: DataFrame) -> DataFrame:
     count each time. Other columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = written(_hashed_words(docs).mapInArrow(
-        _sketch, "text_id long, doc_id long, keys array<long>, further array<long>, size long, bits array<long>"), "sketches")
-    keyed = rows.select("text_id", F.explode("keys").alias("key")).distinct()
-    marks = rows.select("text_id", "size", "bits").dropDuplicates(["text_id"])
-    links = groups = None
-    further = rows.select("text_id", "further").dropDuplicates(["text_id"])
-    for round_no, members in enumerate((*ROUNDS, None)):
-        pairs = (_candidates(keyed, marks, groups, members, round_no) if members
-                 else _all_candidates(keyed, marks, further, groups))
-        found = _verified(docs, rows, pairs)
-        links = found if links is None else links.unionByName(found)
-        groups = connected_components(links)
+    rows = written(_hashed_words(docs).mapInArrow(_sketch, "text_id long, doc_id long, keys array<long>"), "sketches")
+    shared = _shared_buckets(rows)
+    found = _texts(docs, rows, shared.select("text_id").distinct())
+    marks = found.select("text_id", F.struct("text_id", "size", "bits").alias("own"))
+    # The member with the smallest id is mostly the same one in all of a text's buckets.
+    firsts = shared.where("low <> text_id").select("low", "text_id").distinct()
+    links = _links(firsts.join(marks.toDF("low", "one"), "low").join(marks.toDF("text_id", "other"), "text_id")
+                   .where(may_be_alike("one", "other")), found)
+    keyed = _keyed_by_rare_shingles(shared, found, links)
+    # One member drawn for each key comes first, a different one for most keys, which joins
+    # large groups again; few pairs are left for the whole comparison.
+    own = F.struct("text_id", "group", "size", "bits", "rest").alias("own")
+    held = keyed.select("key", own)
+    drawn = held.groupBy("key").agg(F.min(F.struct(F.xxhash64("key", "own.text_id").alias("order"), "own")).alias("least"))
+    links = links.unionByName(_links(_met(drawn.select("key", "least.own"), held), found))
+    held = written(_mixed(_grouped(keyed.drop("group"), links), "key").select("key", own), "still-mixed")
+    links = links.unionByName(_links(_met(held, held).where("one.text_id < other.text_id"), found))
+    groups = connected_components(links)
     texts = rows.groupBy("text_id").agg(F.min("doc_id").alias("least_id"), F.count("*").alias("copies"))
     placed = (texts.join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
               .withColumn("component", F.coalesce("component", "text_id")))

@@ -84,6 +84,31 @@ def test_near_copies_meet_among_documents_with_a_common_passage(spark):
     assert {(r["doc_id"], r["class_id"]) for r in found} == {(i, i - i % 2) for i in range(800)}
 
 
+def test_rare_shingles_bring_alike_texts_together_but_not_a_whole_family(spark):
+    rng = random.Random(8)
+    base, rows = list(range(200)), []
+    for i in range(150):
+        # Every other text has a third of its shingles to itself; the others lack a few of the common ones.
+        own = [1000 * (i + 1) + j for j in range(70)] if i % 2 else []
+        rows.append((i, i, rng.sample(base, 200 - len(own) - (0 if own else rng.randint(5, 20))) + own))
+    keys = near_duplicates.rare_shingles(spark.createDataFrame(rows, "text_id long, group long, items array<long>"))
+    held = {}
+    for r in keys.collect():
+        held.setdefault(r["text_id"], {})[r["key"]] = r["rest"]
+    assert set(held) == set(range(0, 150, 2))
+    for a in held:
+        for b in held:
+            x, y = set(rows[a][2]), set(rows[b][2])
+            most = max((min(held[a][key], held[b][key]) for key in held[a].keys() & held[b].keys()), default=0)
+            assert len(x & y) <= most or len(x & y) < near_duplicates.SIMILARITY * len(x | y)
+
+
+def test_a_repeated_shingle_leaves_the_others_as_they_are():
+    items = np.array([5, 9, 5, 7, 5], np.uint64)
+    found = near_duplicates.labelled(items).tolist()
+    assert len(set(found)) == 5 and found[:2] + [found[3]] == [5, 9, 7]
+
+
 def test_bit_maps_rule_out_no_alike_pair(spark):
     rng = random.Random(11)
     rows, alike = [], []
